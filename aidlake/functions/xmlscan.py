@@ -1,10 +1,12 @@
-"""Well-formedness test of XML text, as a built-in column expression.
+"""Well-formedness test of XML text, as built-in column expressions.
 
 ``from_xml`` is lenient: a misspelt closing tag can yield a root with no
 records instead of an error, so it cannot tell a broken file from an empty one.
-This check scans the tags once (JVM-side regular expressions plus an
-``aggregate`` over the tag list) and verifies that start and end tags nest and
-close, and that there is exactly one root element.
+This check removes comments, declarations and empty-element tags, then
+repeatedly removes innermost ``<name ...>text</name>`` pairs (a back-reference
+makes the end tag match its start tag). A document is well-formed when nothing
+tag-like is left after as many passes as the nesting is deep. Everything runs
+as JVM regular expressions inside generated code; no Python touches the text.
 """
 
 from __future__ import annotations
@@ -14,38 +16,24 @@ from pyspark.sql import functions as F
 
 from .values import col_of
 
-# Comments, character data sections, processing instructions and declarations
-# hold no tags.
+# Comments, character data sections, processing instructions and declarations.
 _NON_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<![A-Za-z][^>]*>"
-# A tag: optional slash and name (group 1), optional self-closing slash (group 2).
-_TAG = r"<(/?[^\s/>]+)[^>]*?(/?)>"
-
-_NEST_CHECK = """
-aggregate(
-  {tokens},
-  named_struct('stack', cast(array() as array<string>), 'ok', true, 'roots', 0),
-  (acc, t) -> CASE
-    WHEN NOT acc.ok THEN acc
-    WHEN endswith(t, '/') THEN named_struct('stack', acc.stack, 'ok', true,
-                                            'roots', acc.roots + IF(size(acc.stack) = 0, 1, 0))
-    WHEN startswith(t, '/') THEN IF(coalesce(try_element_at(acc.stack, -1) = substring(t, 2), false),
-        named_struct('stack', slice(acc.stack, 1, size(acc.stack) - 1), 'ok', true, 'roots', acc.roots),
-        named_struct('stack', acc.stack, 'ok', false, 'roots', acc.roots))
-    ELSE named_struct('stack', concat(acc.stack, array(t)), 'ok', true,
-                      'roots', acc.roots + IF(size(acc.stack) = 0, 1, 0))
-  END,
-  acc -> acc.ok AND size(acc.stack) = 0 AND acc.roots = 1)
-"""
+# Empty-element tags.
+_EMPTY_ELEMENT = r"<[^>]*/>"
+# An innermost element: start tag, text without tags, matching end tag.
+_INNERMOST = r"<([^\s/>]+)(?:\s[^>]*)?>[^<]*</\1\s*>"
 
+# Passes used when the caller does not know the nesting depth.
+DEFAULT_PASSES = 16
 
-def xml_tags(content) -> Column:
-    """Tags of an XML text in order: ``name`` (start), ``/name`` (end), ``name/`` (empty element)."""
-    cleaned = F.regexp_replace(col_of(content), _NON_TAGS, "")
-    names = F.regexp_extract_all(cleaned, F.lit(_TAG), 1)
-    slashes = F.regexp_extract_all(cleaned, F.lit(_TAG), 2)
-    return F.zip_with(names, slashes, lambda n, s: F.concat(n, s))
 
+def xml_well_formed(content, passes: int = DEFAULT_PASSES) -> Column:
+    """True when ``content`` nests correctly within ``passes`` levels; null when null.
 
-def tags_nest(tags_col: str) -> Column:
-    """True when the tag list (a column named ``tags_col``) nests and has one root."""
-    return F.expr(_NEST_CHECK.format(tokens=f"`{tags_col}`"))
+    ``passes`` must be at least the element nesting depth of the documents
+    (root included); deeper documents are reported as not well-formed.
+    """
+    c = F.regexp_replace(F.regexp_replace(col_of(content), _NON_TAGS, ""), _EMPTY_ELEMENT, "")
+    for _ in range(passes):
+        c = F.regexp_replace(c, _INNERMOST, "")
+    return ~c.contains("<")

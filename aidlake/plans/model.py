@@ -22,11 +22,24 @@ from ..sources.files import Tables, file_fetches, latest_file_versions
 from ..sources.records import Loaded, Standard, identifier_of, load_records
 
 
+# Driver-side dictionaries (the standard's element tree and the codelists) are
+# small, fixed inputs; they are collected once per session and input folder.
+_DICTIONARIES: dict[tuple[str, str, str], object] = {}
+
+
+def _memo(spark: SparkSession, base: str, what: str, build):
+    key = (spark.sparkContext.applicationId, base, what)
+    if key not in _DICTIONARIES:
+        _DICTIONARIES[key] = build()
+    return _DICTIONARIES[key]
+
+
 class AidModel:
     """All tables of one run over the input tables under ``base``."""
 
     def __init__(self, spark: SparkSession, base: str, as_of: str = P.DEFAULT_AS_OF):
         self.spark = spark
+        self.base = base
         self.tables = Tables(spark, base)
         self.as_of = as_of
 
@@ -34,7 +47,8 @@ class AidModel:
 
     @cached_property
     def standard(self) -> Standard:
-        return Standard.from_table(self.tables.standard_elements)
+        return _memo(self.spark, self.base, "standard",
+                     lambda: Standard.from_table(self.tables.standard_elements))
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -42,7 +56,7 @@ class AidModel:
 
     @cached_property
     def decoder(self) -> Decoder:
-        return Decoder(self.lookup)
+        return _memo(self.spark, self.base, "decoder", lambda: Decoder(self.lookup))
 
     @cached_property
     def rates(self) -> DataFrame:
@@ -200,3 +214,20 @@ class AidModel:
 
 
 __all__ = ["AidModel", "strip"]
+
+
+def _catalog_parts(m: AidModel):
+    """Cells, histogram, resolved types, dictionary and catalogs of a model."""
+    from ..operators import catalog as C
+    from ..operators.split import split_cells
+    cells = split_cells(m.activities.records, P.ACTIVITY, m.standard.activity, m.decoder).unionByName(
+        split_cells(m.organisations.records, P.ORGANISATION, m.standard.organisation, m.decoder))
+    hist = C.type_histogram(cells)
+    resolved = C.resolve_types(hist)
+    dictionary = C.field_dictionary(m.spark, m.tables.standard_elements)
+    fields = C.field_catalog(cells, resolved, dictionary)
+    return cells, hist, resolved, dictionary, fields
+
+
+AidModel.catalog_parts = cached_property(_catalog_parts)
+AidModel.catalog_parts.__set_name__(AidModel, "catalog_parts")

@@ -260,3 +260,66 @@ def allocation_conservation(spark, base):
         F.col("_link").alias("_link_transaction"), F.size(p).cast("bigint").alias("parts"),
         "value", total("value").alias("allocated_value"), "value_usd", total("value_usd").alias("allocated_usd"),
         F.aggregate(p, F.lit(0.0), lambda a, x: a + x["frac"]).alias("weight_sum"))
+
+
+# ------------------------------------------------------------------ normalisation and catalog
+
+def split_child_tables(spark, base):
+    """Every record tree split into parent and child tables, as (table, link, field, value) cells."""
+    cells = model(spark, base).catalog_parts[0]
+    return cells.select("table_name", "_link", "field", "value")
+
+
+def malformed_items(spark, base):
+    """Non-object items met inside lists of objects, reported with their table and link."""
+    from ..operators.split import malformed_cells
+    m = model(spark, base)
+    return malformed_cells(m.activities.records, P.ACTIVITY, m.standard.activity).unionByName(
+        malformed_cells(m.organisations.records, P.ORGANISATION, m.standard.organisation))
+
+
+def type_histogram(spark, base):
+    """Observed value types per table and field."""
+    return model(spark, base).catalog_parts[1]
+
+
+def resolve_types(spark, base):
+    """One catalog type per field."""
+    return model(spark, base).catalog_parts[2]
+
+
+def field_dictionary(spark, base):
+    """Ordered dictionary of the standard's field paths with documentation."""
+    return model(spark, base).catalog_parts[3]
+
+
+def field_catalog(spark, base):
+    """The _fields catalog."""
+    return model(spark, base).catalog_parts[4]
+
+
+def table_catalog(spark, base):
+    """The _tables catalog."""
+    from ..operators.catalog import table_catalog as build
+    parts = model(spark, base).catalog_parts
+    return build(parts[4], parts[0])
+
+
+def table_hierarchy(spark, base):
+    """Tables grouped under their top-level table."""
+    from ..operators.catalog import table_hierarchy as build
+    return build(table_catalog(spark, base))
+
+
+def table_relationships(spark, base):
+    """Foreign keys between tables with orphan counts."""
+    from ..operators.catalog import table_relationships as build
+    return build(model(spark, base).catalog_parts[0])
+
+
+def unknown_codes(spark, base):
+    """Coded values whose mapping applies but whose code is not in the codelist."""
+    from ..operators.split import UNLISTED_CODE
+    cells = model(spark, base).catalog_parts[0]
+    return cells.filter(F.col("kind") == UNLISTED_CODE).groupBy("table_name", "field", F.col("value").alias("code")) \
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("record_id").alias("records"))

@@ -8,6 +8,7 @@ laptops) gets a fresh temporary folder when the setting is absent.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Local sessions run in one JVM; give it room (ignored once a JVM runs).
+    "spark.driver.memory": "16g",
 }
 
 
@@ -58,6 +61,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under a fresh folder of the shared checkpoint
+    folder and read it back.
+
+    The result has a plain file-scan plan (cheap to analyse, nested column
+    pruning) and no lineage, so a lost executor costs a re-read, not a
+    re-parse. The folder is new for every call and never reused.
+    """
+    spark = df.sparkSession
+    root = checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/stage-{uuid.uuid4().hex}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

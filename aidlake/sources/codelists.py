@@ -87,11 +87,12 @@ class Decoder:
     """Decodes codes by their standard path, honouring mapping conditions."""
 
     def __init__(self, lookup: DataFrame):
-        n = lookup.count()
-        if n > MAX_LOOKUP_ENTRIES:
-            raise ValueError(f"codelist lookup has {n} entries, above the limit of {MAX_LOOKUP_ENTRIES}")
+        rows = lookup.select("path", "condition", "code", "name").limit(MAX_LOOKUP_ENTRIES + 1).collect()
+        if len(rows) > MAX_LOOKUP_ENTRIES:
+            raise ValueError(f"codelist lookup has more than {MAX_LOOKUP_ENTRIES} entries")
         self.entries: dict[str, dict[str | None, dict[str, str]]] = {}
-        for r in lookup.select("path", "condition", "code", "name").collect():
+        self._maps: dict[tuple[str, str | None], Column] = {}
+        for r in rows:
             self.entries.setdefault(r["path"], {}).setdefault(r["condition"], {})[r["code"]] = r["name"]
 
     def has(self, path: str) -> bool:
@@ -100,18 +101,22 @@ class Decoder:
     def conditions(self, path: str) -> list[str | None]:
         return sorted(self.entries.get(path, {}), key=lambda c: (c is not None, c or ""))
 
-    @staticmethod
-    def _map(entries: dict[str, str]) -> Column:
-        if not entries:
-            return F.create_map().cast(MapType(StringType(), StringType()))
-        return F.create_map(*[F.lit(x) for kv in sorted(entries.items()) for x in kv])
+    def _map(self, path: str, cond: str | None) -> Column:
+        key = (path, cond)
+        if key not in self._maps:
+            entries = self.entries[path][cond]
+            if not entries:
+                self._maps[key] = F.create_map().cast(MapType(StringType(), StringType()))
+            else:
+                self._maps[key] = F.create_map(*[F.lit(x) for kv in sorted(entries.items()) for x in kv])
+        return self._maps[key]
 
     def name(self, path: str, code: Column, attrs: dict[str, Column] | None = None) -> Column:
         """Name of ``code`` at ``path``; null when unlisted or no condition applies."""
         attrs = attrs or {}
         out = None
         for cond in self.conditions(path):
-            value = F.try_element_at(self._map(self.entries[path][cond]), code)
+            value = F.try_element_at(self._map(path, cond), code)
             guarded = F.when(condition_column(cond, attrs), value)
             out = guarded if out is None else F.coalesce(out, guarded)
         return out if out is not None else F.lit(None).cast("string")
@@ -124,3 +129,48 @@ class Decoder:
             c = condition_column(cond, attrs)
             out = c if out is None else (out | c)
         return out if out is not None else F.lit(False)
+
+
+def condition_sql(condition: str | None, attrs: dict[str, str]) -> str:
+    """SQL text of a mapping condition (see ``condition_column``)."""
+    if condition is None or not condition.strip():
+        return "true"
+    terms = []
+    for term in re.split(r"\s+or\s+", condition.strip()):
+        term = term.strip()
+        m = _TERM_EQ.match(term)
+        if m:
+            value = attrs.get("@" + m.group(1), "CAST(NULL AS STRING)")
+            escaped = m.group(2).replace("\\", "\\\\").replace("'", "\\'")
+            terms.append(f"coalesce({value} = '{escaped}', false)")
+            continue
+        m = _TERM_ABSENT.match(term)
+        if not m:
+            raise ValueError(f"unsupported codelist condition: {condition!r}")
+        terms.append(f"({attrs.get('@' + m.group(1), 'CAST(NULL AS STRING)')} IS NULL)")
+    return "(" + " OR ".join(terms) + ")"
+
+
+def _decoder_name_sql(self: Decoder, path: str, code: str, attrs: dict[str, str] | None = None) -> str:
+    from ..functions.sqltext import map_literal
+    attrs = attrs or {}
+    if not hasattr(self, "_map_sql"):
+        self._map_sql = {}
+    parts = []
+    for cond in self.conditions(path):
+        key = (path, cond)
+        if key not in self._map_sql:
+            self._map_sql[key] = map_literal(self.entries[path][cond])
+        parts.append(f"CASE WHEN {condition_sql(cond, attrs)} THEN try_element_at({self._map_sql[key]}, {code}) END")
+    if not parts:
+        return "CAST(NULL AS STRING)"
+    return parts[0] if len(parts) == 1 else "coalesce(" + ", ".join(parts) + ")"
+
+
+def _decoder_applies_sql(self: Decoder, path: str, attrs: dict[str, str] | None = None) -> str:
+    conds = [condition_sql(c, attrs or {}) for c in self.conditions(path)]
+    return "(" + " OR ".join(conds) + ")" if conds else "false"
+
+
+Decoder.name_sql = _decoder_name_sql
+Decoder.applies_sql = _decoder_applies_sql

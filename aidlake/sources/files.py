@@ -54,7 +54,10 @@ def latest_file_versions(fetches: DataFrame) -> DataFrame:
     count and the ranking then reuse that partitioning, so the XML text is
     shuffled a single time.
     """
-    keyed = fetches.repartition("filetype", "file_path")
+    # An explicit partition count keeps adaptive execution from merging the
+    # files into a few tasks: parsing them is CPU-bound.
+    n = int(fetches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = fetches.repartition(n, "filetype", "file_path")
     distinct = keyed.dropDuplicates()
     per_file = Window.partitionBy("filetype", "file_path")
     newest = per_file.orderBy(

@@ -19,9 +19,10 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from .. import profile as P
 from ..functions.values import strip
-from ..functions.xmlscan import tags_nest, xml_tags
+from ..functions.xmlscan import xml_well_formed
 from ..operators.sequence import exclusive_running_total
 from ..operators.upgrade import parse_type, record_type, upgrade_record
+from ..session import stage
 from .files import Tables, current_files
 from .standard import Node, collect_dictionary, load_tree
 
@@ -48,13 +49,17 @@ class Standard:
         return Standard(load_tree(rows, P.ACTIVITY), load_tree(rows, P.ORGANISATION))
 
 
-def file_status(files: DataFrame) -> DataFrame:
+def nesting_depth(node: Node) -> int:
+    """Element nesting depth of a record tree (the record element counts 1)."""
+    return 1 + max((nesting_depth(c) for c in node.elements), default=0)
+
+
+def file_status(files: DataFrame, passes: int = 16) -> DataFrame:
     """Adds ``fetched_ok`` and ``well_formed`` to current files."""
+    ok = (F.col("http_status") == 200) & F.col("content").isNotNull()
     return (
-        files.withColumn("fetched_ok", (F.col("http_status") == 200) & F.col("content").isNotNull())
-        .withColumn("_tags", F.when(F.col("fetched_ok"), xml_tags("content")))
-        .withColumn("well_formed", F.col("fetched_ok") & F.coalesce(tags_nest("_tags"), F.lit(False)))
-        .drop("_tags")
+        files.withColumn("fetched_ok", F.coalesce(ok, F.lit(False)))
+        .withColumn("well_formed", F.col("fetched_ok") & F.coalesce(xml_well_formed("content", passes), F.lit(False)))
     )
 
 
@@ -67,8 +72,10 @@ def parse_files(files: DataFrame, kind: str, tree: Node) -> DataFrame:
     ])
     parsed = F.from_xml(F.col("content"), root, XML_OPTIONS)
     usable = F.col("well_formed")
+    # Root and record levels plus the record tree, with room for unlisted elements.
+    passes = nesting_depth(tree) + 6
     return (
-        file_status(files)
+        file_status(files, passes)
         .withColumn("_doc", F.when(usable, parsed))
         .withColumn("version", F.when(usable, F.coalesce(F.col("_doc")["@version"], F.lit(P.DEFAULT_VERSION))))
         .withColumn("_records", F.when(usable, F.coalesce(F.col("_doc")[P.RECORD_ELEMENT[kind]],
@@ -95,15 +102,27 @@ def number_records(parsed: DataFrame) -> DataFrame:
     return parsed.join(starts, ["filetype", "file_path"], "inner")
 
 
+# Built upgrade expressions per (application, kind, tree): building one takes
+# thousands of calls into the JVM, and a Column is reusable across queries.
+_UPGRADES: dict[tuple, Column] = {}
+
+
+def upgrade_column(kind: str, tree: Node, raw: str = "_raw", version: str = "version") -> Column:
+    from pyspark import SparkContext
+    sc = SparkContext._active_spark_context
+    key = (sc.applicationId if sc else None, kind, id(tree), raw, version)
+    if key not in _UPGRADES:
+        _UPGRADES[key] = upgrade_record(F.col(raw), F.col(version), kind, parse_type(tree, kind), record_type(tree))
+    return _UPGRADES[key]
+
+
 def explode_records(numbered: DataFrame, kind: str, tree: Node) -> DataFrame:
     """One row per record, upgraded to the current layout."""
-    src = parse_type(tree, kind)
-    rt = record_type(tree)
     exploded = numbered.select(
         "file_path", "prefix", "dataset", "version", "first_id",
         F.posexplode("_records").alias("position", "_raw"),
     )
-    record = upgrade_record(F.col("_raw"), F.col("version"), kind, src, rt)
+    record = upgrade_column(kind, tree)
     return exploded.select(
         (F.col("first_id") + F.col("position")).cast("bigint").alias("record_id"),
         "file_path", F.col("position").cast("int").alias("position"), "prefix", "dataset",
@@ -131,10 +150,16 @@ def load_records(files: DataFrame, kind: str, standard: Standard, persist: bool
     """Parse current files of one kind into raw records with stable ids."""
     tree = standard.tree(kind)
     parsed = parse_files(files.filter(F.col("filetype") == kind), kind, tree)
-    if persist:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     records = explode_records(number_records(parsed), kind, tree)
-    return Loaded(parsed.drop("_records"), records)
+    files_info = parsed.drop("_records")
+    if persist:
+        # Raw records feed every table: stage them once as Parquet so that each
+        # table is a pruned scan instead of a re-parse and re-upgrade.
+        records = stage(records, f"{kind}_records")
+        files_info = stage(files_info, f"{kind}_files")
+        parsed.unpersist()
+    return Loaded(files_info, records)
 
 
 def load_kind(tables: Tables, kind: str, standard: Standard | None = None) -> Loaded:
