@@ -128,6 +128,8 @@ def explode_records(numbered: DataFrame, kind: str, tree: Node) -> DataFrame:
         "file_path", F.col("position").cast("int").alias("position"), "prefix", "dataset",
         F.concat(F.col("dataset"), F.lit(".xml")).alias("filename"), "version",
         record.alias("record"),
+        # Version 1 records also keep their parsed source, for upgrade reports.
+        F.when(F.col("version").startswith("1"), F.col("_raw")).alias("legacy"),
     )
 
 
