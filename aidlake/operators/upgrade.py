@@ -101,6 +101,9 @@ def project(col: Column, src: DataType, dst: DataType, legacy: bool = False,
         inner = project(col, src, dst.elementType, legacy, hooks, path)
         return F.when(col.isNotNull(), F.array(inner))
     if isinstance(dst, StructType):
+        if isinstance(src, ArrayType):
+            # Parsed as repeatable (for version 1) but single in the layout: the first.
+            return project(F.try_element_at(col, F.lit(1)), src.elementType, dst, legacy, hooks, path)
         if not isinstance(src, StructType):
             return F.lit(None).cast(dst)
         src_names = _names(src)
