@@ -134,21 +134,22 @@ class AidModel:
         dec = self.decoder
         rec = F.col("record")
         base = self.activity_base.select(
-            "record_id", *T.INHERITED, "_link",
+            "record_id", "file_path", *T.INHERITED, "_link",
             rec["@default-currency"].alias("defaultcurrency"),
             AL.sector_weight_items(rec, F.col("_link"), dec).alias("sector_weights"),
             AL.geography_weight_items(rec, F.col("_link"), dec).alias("geography_weights"),
             rec["transaction"].alias("_transactions"),
         )
         tx = T.children(base, "transaction", src=F.col("_transactions"),
-                        keep=["record_id", *T.INHERITED, "defaultcurrency", "sector_weights", "geography_weights"])
+                        keep=["record_id", "file_path", *T.INHERITED, "defaultcurrency", "sector_weights",
+                              "geography_weights"])
         t = F.col("item")
         ttype = t["transaction-type"]["@code"]
         country = t["recipient-country"]["@code"]
         region = t["recipient-region"]["@code"]
         own = AL.own_primary_sector(t, dec)
         tx = tx.select(
-            "record_id", "_link", *T.INHERITED, "defaultcurrency", "sector_weights", "geography_weights",
+            "record_id", "file_path", "_link", *T.INHERITED, "defaultcurrency", "sector_weights", "geography_weights",
             ttype.alias("transactiontype_code"),
             dec.name(T.A + "transaction/transaction-type/@code", ttype).alias("transactiontype_codename"),
             T.to_datetime(t["transaction-date"]["@iso-date"]).alias("transactiondate_isodate"),
