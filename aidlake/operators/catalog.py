@@ -28,23 +28,35 @@ def is_key_column(field):
     return (field == "_link") | field.startswith("_link_") | field.isin("dataset", "prefix")
 
 
-def type_histogram(cells: DataFrame) -> DataFrame:
-    """(table_name, field, value_type) → count of cells, keys and provenance excluded."""
+KEY = "key"
+
+
+def cell_profile(cells: DataFrame) -> DataFrame:
+    """(table_name, field, value_type) → count, in one aggregation over all cells.
+
+    Key and provenance cells get the value type ``key``; text in a decimal leaf
+    that is not a plain decimal gets none (it is not counted as a type).
+    """
     v = strip("value")
     value_type = (
-        F.when(F.col("kind") == "decimal", F.when(v.rlike(PLAIN_DECIMAL_RE), F.lit("number")))
+        F.when(F.col("kind").isin(LINK, PROVENANCE) | is_key_column(F.col("field")), F.lit(KEY))
+        .when(F.col("kind") == "decimal", F.when(v.rlike(PLAIN_DECIMAL_RE), F.lit("number")))
         .when(F.col("kind") == LIST, F.lit("array"))
         .when(v.rlike(DATETIME_TYPE_RE), F.lit("datetime"))
         .otherwise(F.lit("string"))
     )
     return (
-        cells.filter(~F.col("kind").isin(LINK, PROVENANCE) & ~is_key_column(F.col("field")))
-        .select("table_name", "field", value_type.alias("value_type"))
+        cells.select("table_name", "field", value_type.alias("value_type"))
         .filter(F.col("value_type").isNotNull())
         .groupBy("table_name", "field", "value_type").agg(F.count(F.lit(1)).alias("count"))
     )
 
 
+def type_histogram(profile: DataFrame) -> DataFrame:
+    """(table_name, field, value_type) → count of cells, keys and provenance excluded."""
+    return profile.filter(F.col("value_type") != KEY)
+
+
 def resolve_types(histogram: DataFrame) -> DataFrame:
     """One type per field: the single observed type, else ``string``."""
     return histogram.groupBy("table_name", "field").agg(
@@ -95,11 +107,11 @@ def table_kind(table):
     return F.when(table.startswith(P.ORGANISATION), F.lit(P.ORGANISATION)).otherwise(F.lit(P.ACTIVITY))
 
 
-def field_catalog(cells: DataFrame, resolved: DataFrame, dictionary: DataFrame) -> DataFrame:
+def field_catalog(profile: DataFrame, resolved: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The ``_fields`` catalog: type, non-null count, docs and display order per column."""
     keys = (
-        cells.filter(F.col("kind").isin(LINK, PROVENANCE) | is_key_column(F.col("field")))
-        .groupBy("table_name", "field").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+        profile.filter(F.col("value_type") == KEY)
+        .select("table_name", "field", F.col("count").cast("bigint").alias("count"))
         .withColumn("type", F.lit("string"))
     )
     fields = resolved.unionByName(keys.select("table_name", "field", "type", "count"))
@@ -134,11 +146,11 @@ def field_catalog(cells: DataFrame, resolved: DataFrame, dictionary: DataFrame)
     return joined.select("table_name", "field", "type", "count", docs.alias("docs"), order.alias("field_order"))
 
 
-def table_catalog(catalog: DataFrame, cells: DataFrame) -> DataFrame:
+def table_catalog(catalog: DataFrame, profile: DataFrame) -> DataFrame:
     """The ``_tables`` catalog: least field order and largest count over
     documented fields, plus the true row count."""
-    rows = cells.filter(F.col("field") == "_link").groupBy("table_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    rows = profile.filter((F.col("field") == "_link") & (F.col("value_type") == KEY)).select(
+        "table_name", F.col("count").cast("bigint").alias("row_count"))
     return (
         catalog.filter(F.col("field_order") > DICTIONARY_OFFSET)
         .groupBy("table_name").agg(F.min("field_order").cast("int").alias("table_order"),
@@ -176,3 +188,26 @@ def table_relationships(cells: DataFrame) -> DataFrame:
     return counts.join(orphans, ["table_name", "link_column"], "left").select(
         "table_name", "link_column", "target_table", F.col("child_rows").cast("bigint"),
         F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"))
+
+
+# The field dictionary stated in SQL over the element table (DuckDB dialect).
+FIELD_DICTIONARY_DUCKDB_SQL = """
+WITH RECURSIVE walk (record_kind, element_id, path, sort_key, docs) AS (
+  SELECT c.record_kind, c.element_id,
+         regexp_replace(regexp_replace(c.name, '^@?[^:]*:', ''), '[@-]', '', 'g'),
+         [CASE WHEN c.is_attribute THEN 0 ELSE 1 END, c.position, c.element_id], c.docs
+  FROM standard_elements c JOIN standard_elements r ON c.parent_id = r.element_id
+  WHERE r.parent_id IS NULL AND c.name <> '$'
+  UNION ALL
+  SELECT c.record_kind, c.element_id,
+         w.path || '_' || regexp_replace(regexp_replace(c.name, '^@?[^:]*:', ''), '[@-]', '', 'g'),
+         list_concat(w.sort_key, [CASE WHEN c.is_attribute THEN 0 ELSE 1 END, c.position, c.element_id]), c.docs
+  FROM standard_elements c JOIN walk w ON c.parent_id = w.element_id
+  WHERE c.name <> '$'),
+ordered AS (
+  SELECT record_kind, path, docs,
+         10 + row_number() OVER (PARTITION BY record_kind ORDER BY sort_key) - 1 AS field_order
+  FROM walk)
+SELECT record_kind, path, CAST(min(field_order) AS INTEGER) AS field_order, arg_min(docs, field_order) AS docs
+FROM ordered GROUP BY record_kind, path
+"""

@@ -84,3 +84,17 @@ def effective_currency(own: Column, default: Column) -> Column:
     """The value's own currency, else the default; blank counts as absent."""
     return F.when(F.coalesce(strip(own), F.lit("")) != "", own).otherwise(
         F.when(F.coalesce(strip(default), F.lit("")) != "", default))
+
+
+# The monthly rate table stated in SQL over the raw rate table (DuckDB dialect).
+MONTHLY_RATES_SQL = """
+WITH valid AS (
+  SELECT trim(date) AS d, rate, upper(trim(currency)) AS c FROM exchange_rates
+  WHERE rate IS NOT NULL AND regexp_matches(trim(date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+    AND try_cast(trim(date) AS DATE) IS NOT NULL),
+ranked AS (
+  SELECT substr(d, 1, 7) AS yearmonth, c AS currency, rate,
+         row_number() OVER (PARTITION BY substr(d, 1, 7), c ORDER BY d DESC, rate DESC) AS rn
+  FROM valid)
+SELECT yearmonth, currency, CAST(rate AS DOUBLE) AS rate FROM ranked WHERE rn = 1
+"""

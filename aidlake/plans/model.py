@@ -217,18 +217,29 @@ class AidModel:
 __all__ = ["AidModel", "strip"]
 
 
+def _cells(m: AidModel):
+    """Cells of every table of both record kinds."""
+    from ..operators.split import split_cells
+    return split_cells(m.activities.records, P.ACTIVITY, m.standard.activity, m.decoder).unionByName(
+        split_cells(m.organisations.records, P.ORGANISATION, m.standard.organisation, m.decoder))
+
+
 def _catalog_parts(m: AidModel):
     """Cells, histogram, resolved types, dictionary and catalogs of a model."""
     from ..operators import catalog as C
-    from ..operators.split import split_cells
-    cells = split_cells(m.activities.records, P.ACTIVITY, m.standard.activity, m.decoder).unionByName(
-        split_cells(m.organisations.records, P.ORGANISATION, m.standard.organisation, m.decoder))
-    hist = C.type_histogram(cells)
+    cells = m.cells
+    # One aggregation over all cells feeds every catalog; it is small (one row
+    # per table, field and type) and staged so the cells are computed once.
+    from ..session import stage
+    profile = stage(C.cell_profile(cells), "cell_profile")
+    hist = C.type_histogram(profile)
     resolved = C.resolve_types(hist)
     dictionary = C.field_dictionary(m.spark, m.tables.standard_elements)
-    fields = C.field_catalog(cells, resolved, dictionary)
-    return cells, hist, resolved, dictionary, fields
+    fields = C.field_catalog(profile, resolved, dictionary)
+    return cells, hist, resolved, dictionary, fields, profile
 
 
+AidModel.cells = cached_property(_cells)
+AidModel.cells.__set_name__(AidModel, "cells")
 AidModel.catalog_parts = cached_property(_catalog_parts)
 AidModel.catalog_parts.__set_name__(AidModel, "catalog_parts")

@@ -47,8 +47,9 @@ def load_organisation_records(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_bad_files(spark: SparkSession, base: str) -> DataFrame:
     """Current files that yield no records: failed fetches and broken XML."""
-    m = model(spark, base)
-    files = m.activities.files.unionByName(m.organisations.files)
+    from ..sources.records import file_status
+    # Only the well-formedness scan is needed: no record is parsed.
+    files = file_status(model(spark, base).current_files)
     return files.filter(~F.col("well_formed")).select(
         "filetype", "file_path", "prefix", "http_status",
         F.when(~F.col("fetched_ok"), F.lit("fetch_failed")).otherwise(F.lit("unparseable")).alias("reason"))
@@ -266,7 +267,7 @@ def allocation_conservation(spark, base):
 
 def split_child_tables(spark, base):
     """Every record tree split into parent and child tables, as (table, link, field, value) cells."""
-    cells = model(spark, base).catalog_parts[0]
+    cells = model(spark, base).cells
     return cells.select("table_name", "_link", "field", "value")
 
 
@@ -290,7 +291,8 @@ def resolve_types(spark, base):
 
 def field_dictionary(spark, base):
     """Ordered dictionary of the standard's field paths with documentation."""
-    return model(spark, base).catalog_parts[3]
+    from ..operators.catalog import field_dictionary as build
+    return build(spark, Tables(spark, base).standard_elements)
 
 
 def field_catalog(spark, base):
@@ -302,7 +304,7 @@ def table_catalog(spark, base):
     """The _tables catalog."""
     from ..operators.catalog import table_catalog as build
     parts = model(spark, base).catalog_parts
-    return build(parts[4], parts[0])
+    return build(parts[4], parts[5])
 
 
 def table_hierarchy(spark, base):
@@ -314,12 +316,12 @@ def table_hierarchy(spark, base):
 def table_relationships(spark, base):
     """Foreign keys between tables with orphan counts."""
     from ..operators.catalog import table_relationships as build
-    return build(model(spark, base).catalog_parts[0])
+    return build(model(spark, base).cells)
 
 
 def unknown_codes(spark, base):
     """Coded values whose mapping applies but whose code is not in the codelist."""
     from ..operators.split import UNLISTED_CODE
-    cells = model(spark, base).catalog_parts[0]
+    cells = model(spark, base).cells
     return cells.filter(F.col("kind") == UNLISTED_CODE).groupBy("table_name", "field", F.col("value").alias("code")) \
         .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("record_id").alias("records"))

@@ -364,3 +364,42 @@ def related_activity_groups(spark, base):
     edges = rel.join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi")
     out = connected_components(nodes, edges)
     return out.select(F.col("node").alias("iatiidentifier"), "group_id", F.col("group_size").cast("bigint"))
+
+
+# ------------------------------------------------------------------ sector model
+
+HOLD_OUT_EVERY = 5
+
+
+def sector_classifier(spark, base):
+    """Predict an activity's first default-vocabulary sector from its title and description.
+
+    Labelled activities whose record id is a multiple of 5 are held out and
+    never used to fit; the others train a naive Bayes model on their words.
+    Rows: every held-out activity and every activity without a label.
+    """
+    from ..operators import classify as C
+    m = model(spark, base)
+    rec = F.col("record")
+    first = F.try_element_at(F.filter(F.coalesce(rec["sector"], F.array()),
+                                      lambda s: s["@vocabulary"].isNull() | (s["@vocabulary"] == "1")), F.lit(1))
+    text = F.concat_ws(" ", collapse_narratives(rec["title"]["narrative"]),
+                       F.concat_ws(" ", F.transform(F.coalesce(rec["description"], F.array()),
+                                                    lambda d: collapse_narratives(d["narrative"]))))
+    sector_codes = m.lookup.filter((F.col("codelist") == "Sector")
+                                   & (F.col("path") == "//iati-activity/sector/@code")).select(
+        F.col("code").alias("label")).distinct()
+    docs = m.activity_base.select(F.col("_link").alias("doc"), "record_id", first["@code"].alias("label"),
+                                  text.alias("text"))
+    docs = docs.withColumn("held_out", F.col("label").isNotNull() & (F.col("record_id") % HOLD_OUT_EVERY == 0))
+    words = C.doc_words(docs, "text")
+    training = docs.filter(F.col("label").isNotNull() & ~F.col("held_out")).select("doc", "label") \
+        .join(sector_codes, "label", "left_semi")
+    train_words = words.join(training.select("doc"), "doc", "left_semi")
+    features = C.distinctive_words(train_words, training)
+    weights, lines = C.train(train_words.join(features, "word", "left_semi"), training)
+    targets = docs.filter(F.col("held_out") | F.col("label").isNull()).select("doc", "held_out")
+    target_words = words.join(targets.select("doc"), "doc", "left_semi").join(features, "word", "left_semi")
+    predicted = C.predict(targets, target_words, weights, lines)
+    return targets.join(predicted, "doc", "left").select(
+        F.col("doc").alias("_link"), "held_out", F.col("label").alias("predicted_code"))

@@ -174,3 +174,31 @@ def _decoder_applies_sql(self: Decoder, path: str, attrs: dict[str, str] | None
 
 Decoder.name_sql = _decoder_name_sql
 Decoder.applies_sql = _decoder_applies_sql
+
+
+# The code lookup stated in SQL over the codelist files and mappings (DuckDB dialect).
+CODELIST_LOOKUP_SQL = """
+WITH lists AS (
+  SELECT file_name, json_extract_string(content, '$.attributes.name') AS codelist,
+         json_extract(content, '$.data') AS data
+  FROM codelist_files),
+usable AS (
+  SELECT * FROM lists
+  WHERE codelist IS NOT NULL AND codelist <> 'Version' AND json_type(data) = 'OBJECT'
+    AND len(json_keys(data)) > 0),
+entries AS (
+  SELECT file_name, codelist, k AS code,
+         coalesce(json_extract_string(data -> ('$."' || k || '"'), '$.name'), k) AS name
+  FROM usable, unnest(json_keys(data)) AS t(k)),
+mappings AS (
+  SELECT DISTINCT path, condition, codelist FROM codelist_mappings WHERE codelist <> 'Country'
+  UNION
+  SELECT p, CAST(NULL AS VARCHAR), 'Country'
+  FROM (VALUES ('//iati-activity/recipient-country/@code'),
+               ('//iati-activity/transaction/recipient-country/@code')) AS v(p)),
+joined AS (
+  SELECT m.path, m.condition, e.code, e.name, e.codelist,
+         row_number() OVER (PARTITION BY m.path, m.condition, e.code ORDER BY e.file_name DESC) AS rn
+  FROM mappings m JOIN entries e ON m.codelist = e.codelist)
+SELECT path, condition, code, name, codelist FROM joined WHERE rn = 1
+"""

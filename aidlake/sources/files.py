@@ -78,3 +78,23 @@ def current_files(tables: Tables, kind: str | None = None) -> DataFrame:
     act = tables.activity_files if kind in (None, P.ACTIVITY) else None
     org = tables.organisation_files if kind in (None, P.ORGANISATION) else None
     return latest_file_versions(file_fetches(act, org))
+
+
+# The current file set stated in SQL over the two fetch tables (DuckDB dialect).
+LATEST_FILE_VERSIONS_SQL = """
+WITH fetches AS (
+  SELECT 'activity' AS filetype, file_path, prefix, dataset, snapshot_date, fetched_at, http_status, content
+  FROM activity_files
+  UNION ALL
+  SELECT 'organisation', file_path, prefix, dataset, snapshot_date, fetched_at, http_status, content
+  FROM organisation_files),
+distinct_fetches AS (SELECT DISTINCT * FROM fetches),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY filetype, file_path) AS fetches,
+         row_number() OVER (PARTITION BY filetype, file_path ORDER BY snapshot_date DESC NULLS LAST,
+           fetched_at DESC NULLS LAST, content DESC NULLS LAST, http_status DESC NULLS LAST,
+           prefix DESC NULLS LAST, dataset DESC NULLS LAST) AS rn
+  FROM distinct_fetches)
+SELECT filetype, file_path, prefix, dataset, snapshot_date, fetched_at, http_status, content, fetches
+FROM ranked WHERE rn = 1
+"""
