@@ -31,7 +31,7 @@ def is_key_column(field):
 KEY = "key"
 
 
-def cell_profile(cells: DataFrame) -> DataFrame:
+def cell_profile(cells: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """(table_name, field, value_type) → count, in one aggregation over all cells.
 
     Key and provenance cells get the value type ``key``; text in a decimal leaf
@@ -46,9 +46,9 @@ def cell_profile(cells: DataFrame) -> DataFrame:
         .otherwise(F.lit("string"))
     )
     return (
-        cells.select("table_name", "field", value_type.alias("value_type"))
+        cells.select(*keys, "table_name", "field", value_type.alias("value_type"))
         .filter(F.col("value_type").isNotNull())
-        .groupBy("table_name", "field", "value_type").agg(F.count(F.lit(1)).alias("count"))
+        .groupBy(*keys, "table_name", "field", "value_type").agg(F.count(F.lit(1)).alias("count"))
     )
 
 

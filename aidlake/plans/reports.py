@@ -403,3 +403,43 @@ def sector_classifier(spark, base):
     predicted = C.predict(targets, target_words, weights, lines)
     return targets.join(predicted, "doc", "left").select(
         F.col("doc").alias("_link"), "held_out", F.col("label").alias("predicted_code"))
+
+
+# ------------------------------------------------------------------ near duplicates
+
+def near_duplicate_activities(spark, base):
+    """Records that describe the same activity under different identifiers or publishers.
+
+    Records are blocked on a normalised description of the activity: the set of
+    title words (case, punctuation and word order ignored), the
+    planned (else actual) start date, and the total budget rounded to two
+    significant figures. Records sharing a block with another identifier or
+    publisher are reported with the block's size and its least link. Blocks are
+    aggregated, never expanded into pairs, so a block holding a third of all
+    records costs one group, not its square.
+    """
+    m = model(spark, base)
+    rec = F.col("record")
+    title = F.lower(F.coalesce(collapse_narratives(rec["title"]["narrative"]), F.lit("")))
+    words = F.array_sort(F.array_distinct(F.filter(F.split(title, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)))
+    budgets = F.filter(F.transform(F.coalesce(rec["budget"], F.array()), lambda b: to_number(b["value"]["$"])),
+                       lambda v: v.isNotNull())
+    total = F.aggregate(budgets, F.lit(0.0), lambda a, v: a + v)
+    digits = F.floor(F.log10(F.abs(total))) - 1
+    rounded = F.when(total != 0, F.round(total / F.pow(F.lit(10.0), digits)) * F.pow(F.lit(10.0), digits)) \
+        .otherwise(F.lit(0.0))
+    acts = m.activity_table.select("_link", "plannedstart", "actualstart")
+    base_rows = m.activity_base.select(
+        "_link", "record_id", "iatiidentifier", "prefix",
+        F.array_join(words, " ").alias("title_words"), rounded.alias("budget_rounded")).join(acts, "_link")
+    keyed = base_rows.withColumn("start_date", F.to_date(F.coalesce("plannedstart", "actualstart"))) \
+        .filter(F.col("title_words") != "")
+    key = ["title_words", "start_date", "budget_rounded"]
+    groups = keyed.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("group_size"), F.countDistinct("iatiidentifier").alias("identifiers"),
+        F.countDistinct("prefix").alias("publishers"), F.min("record_id").alias("_first")).filter(
+        (F.col("group_size") >= 2) & ((F.col("identifiers") > 1) | (F.col("publishers") > 1)))
+    return keyed.join(groups, key).select(
+        "_link", "iatiidentifier", "prefix", "title_words", "start_date", "budget_rounded",
+        F.col("group_size").cast("bigint"), F.col("identifiers").cast("bigint"),
+        F.col("publishers").cast("bigint"), F.col("_first").cast("string").alias("group_id"))
