@@ -164,6 +164,8 @@ class AidModel:
             own["code"].alias("sector_code"), own["codename"].alias("sector_codename"),
             own.isNotNull().alias("has_own_sector"),
             t["provider-org"]["@provider-activity-id"].alias("providerorg_provideractivityid"),
+            t["@ref"].alias("ref"),
+            T.collapse_narratives(t["description"]["narrative"]).alias("description_narrative"),
         )
         currency = effective_currency(F.col("value_currency"), F.col("defaultcurrency"))
         return with_usd(tx, broadcast_rates(self.rates), "value", currency, "value_valuedate", self.as_of)

@@ -190,9 +190,8 @@ TRANSACTION_COLUMNS = [
 
 def augment_transactions(spark, base):
     """Transaction table plus US dollar value and default-vocabulary sector."""
-    m = model(spark, base)
-    extra = m.augmented.select("_link", "value_usd", "sector_code", "sector_codename")
-    return m.transaction_table.join(extra, "_link", "left")
+    # One projection of the transaction rows: no join back to the transaction table.
+    return model(spark, base).augmented.select(*TRANSACTION_COLUMNS, "value_usd", "sector_code", "sector_codename")
 
 
 def augment_transactions_lean(m: AidModel) -> DataFrame:

@@ -12,7 +12,7 @@ from ..functions.values import collapse_narratives, strip, to_number, to_datetim
 from ..operators import tables as T
 from ..operators.currency import broadcast_rates, effective_currency, with_usd
 from ..operators.upgrade import map_code
-from ..operators.validate import error_lines
+from ..operators.validate import record_error_lines
 from .queries import model
 
 SPEND = list(P.SPEND_TYPES)
@@ -163,7 +163,7 @@ def version_mix_by_publisher(spark, base):
 def validate_activity_records(spark, base):
     """Records with at least one validation problem, listed as reason-at-path lines."""
     m = model(spark, base)
-    lines = error_lines(F.col("record"), m.standard.activity)
+    lines = record_error_lines(m.standard.activity)
     return m.raw_records(P.ACTIVITY).select("record_id", "iatiidentifier", lines.alias("_lines")) \
         .filter(F.size("_lines") > 0).select(
             "record_id", "iatiidentifier", F.size("_lines").cast("int").alias("error_count"),
@@ -176,7 +176,7 @@ def publisher_data_quality(spark, base):
     files = m.activities.files.groupBy("prefix").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum(F.when(~F.col("well_formed"), 1).otherwise(0)).cast("bigint").alias("quarantined"))
-    lines = error_lines(F.col("record"), m.standard.activity)
+    lines = record_error_lines(m.standard.activity)
     recs = m.raw_records(P.ACTIVITY).select("prefix", "iatiidentifier", (F.size(lines) > 0).alias("invalid"))
     dup = recs.filter(F.col("iatiidentifier").isNotNull()).groupBy("iatiidentifier").agg(
         F.count(F.lit(1)).alias("_n")).filter("_n >= 2").select("iatiidentifier", F.lit(True).alias("repeated"))
