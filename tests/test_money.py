@@ -99,3 +99,20 @@ def test_allocation_conserves_value(spark, allocation_folder):
     for r in rows(Q.allocation_conservation(spark, allocation_folder)):
         assert abs(r["allocated_value"] - r["value"]) < 1e-6
         assert abs(r["weight_sum"] - 1.0) < 1e-9
+
+
+def test_near_duplicates_are_grouped(spark):
+    from aidlake.plans import reports as R
+    body = ('<title><narrative>Clean Water, for  villages</narrative></title>'
+            '<activity-date type="1" iso-date="2020-01-01"/><budget><value>1000</value></budget>')
+    same = ('<title><narrative>villages: clean water for</narrative></title>'
+            '<activity-date type="1" iso-date="2020-01-01"/><budget><value>1001</value></budget>')
+    other = ('<title><narrative>Roads</narrative></title>'
+             '<activity-date type="1" iso-date="2020-01-01"/><budget><value>1000</value></budget>')
+    folder = make_tables([file_row("p", "a", activities("<iati-identifier>A1</iati-identifier>" + body,
+                                                          "<iati-identifier>R1</iati-identifier>" + other)),
+                          file_row("q", "b", activities("<iati-identifier>B1</iati-identifier>" + same))],
+                         rates=RATES)
+    got = rows(R.near_duplicate_activities(spark, folder), ["iatiidentifier"])
+    assert [(r["iatiidentifier"], r["group_size"], r["publishers"], r["group_id"]) for r in got] == [
+        ("A1", 2, 2, "1"), ("B1", 2, 2, "1")]
