@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from .. import profile as P
 from ..functions.values import strip
-from ..sources.standard import LANG, NARRATIVE, TEXT, Node, element_type
+from ..sources.standard import LANG, NARRATIVE, TEXT, Node, element_type, narrative_type
 
 Hook = Callable[[Column, Column], Column]
 
@@ -59,14 +59,51 @@ def _get_field(st: StructType, path: tuple[str, ...]) -> DataType:
     return t
 
 
+def _ensure(st: StructType, parts: list[str]) -> StructType:
+    """Copy of ``st`` that holds the path ``parts`` (see ``profile.REQUIRED_PATHS``)."""
+    head, rest = parts[0], parts[1:]
+    repeated = head.endswith("[]")
+    name = head[:-2] if repeated else head
+    existing = st[name].dataType if name in st.names else None
+    if not rest:
+        if existing is not None:
+            return st
+        if name == NARRATIVE:
+            leaf: DataType = ArrayType(narrative_type())
+        else:
+            leaf = StringType()
+        return StructType(st.fields + [StructField(name, leaf)])
+    inner = existing.elementType if isinstance(existing, ArrayType) else existing
+    if existing is not None and not isinstance(inner, StructType):
+        # A text leaf in the dictionary (its children are missing there): keep its text.
+        inner = StructType([StructField(TEXT, StringType())])
+    child = _ensure(inner if inner is not None else StructType([]), rest)
+    if existing is None:
+        new_type: DataType = ArrayType(child) if repeated else child
+        return StructType(st.fields + [StructField(name, new_type)])
+    new_type = ArrayType(child) if isinstance(existing, ArrayType) else child
+    return StructType([StructField(f.name, new_type) if f.name == name else f for f in st.fields])
+
+
+def with_required(st: StructType, kind: str) -> StructType:
+    for path in P.REQUIRED_PATHS[kind]:
+        st = _ensure(st, path.split("/"))
+    return st
+
+
+def _kind_of(root: Node) -> str:
+    return P.ACTIVITY if root.name == P.RECORD_ELEMENT[P.ACTIVITY] else P.ORGANISATION
+
+
 def record_type(root: Node) -> StructType:
-    """Layout of an upgraded record: the standard's elements, all leaves text."""
-    return element_type(root, legacy_text=False)
+    """Layout of an upgraded record: the standard's elements, all leaves text,
+    plus every path the named tables read."""
+    return with_required(element_type(root, legacy_text=False), _kind_of(root))
 
 
 def parse_type(root: Node, kind: str) -> StructType:
     """Layout used to parse records of both versions."""
-    st = element_type(root, legacy_text=True)
+    st = with_required(element_type(root, legacy_text=True), kind)
     coords = StructType([StructField(n, StringType()) for n in ("@latitude", "@longitude", "@precision")])
     if kind == P.ACTIVITY:
         st = _set_field(st, ("title",), ArrayType(_get_field(st, ("title",))))

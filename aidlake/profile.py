@@ -67,3 +67,45 @@ RATE_FLOOR_DAYS = 60
 
 # Error text for non-object items met inside lists of objects.
 NON_OBJECT_ERROR = "A non object is in array of objects"
+
+# Paths the named tables read, always present in the record layout even when
+# the element dictionary lacks a node. "[]" marks a repeated element; "@x" is an
+# attribute, "$" element text, "narrative" a list of narratives, other last
+# names are text elements.
+REQUIRED_PATHS = {
+    ACTIVITY: [
+        "@default-currency", "iati-identifier", "reporting-org/@ref", "title/narrative", "activity-status/@code",
+        "activity-date[]/@type", "activity-date[]/@iso-date",
+        "transaction[]/@ref", "transaction[]/transaction-type/@code", "transaction[]/transaction-date/@iso-date",
+        "transaction[]/value/$", "transaction[]/value/@currency", "transaction[]/value/@value-date",
+        "transaction[]/description/narrative", "transaction[]/recipient-country/@code",
+        "transaction[]/recipient-region/@code", "transaction[]/recipient-region/@vocabulary",
+        "transaction[]/provider-org/@provider-activity-id", "transaction[]/sector[]/@code",
+        "transaction[]/sector[]/@vocabulary",
+        "sector[]/@code", "sector[]/@vocabulary", "sector[]/@percentage",
+        "recipient-country[]/@code", "recipient-country[]/@percentage",
+        "recipient-region[]/@code", "recipient-region[]/@vocabulary", "recipient-region[]/@percentage",
+        "participating-org[]/@ref", "participating-org[]/@role", "participating-org[]/@type",
+        "participating-org[]/narrative", "description[]/@type", "description[]/narrative",
+        "budget[]/@type", "budget[]/@status", "budget[]/period-start/@iso-date", "budget[]/period-end/@iso-date",
+        "budget[]/value/$", "budget[]/value/@currency", "budget[]/value/@value-date",
+        "result[]/indicator[]/@ascending", "result[]/indicator[]/period[]/period-start/@iso-date",
+        "result[]/indicator[]/period[]/period-end/@iso-date", "result[]/indicator[]/period[]/target[]/@value",
+        "result[]/indicator[]/period[]/actual[]/@value",
+        "location[]/name/narrative", "location[]/point/@srsName", "location[]/point/pos",
+        "related-activity[]/@ref", "related-activity[]/@type",
+        "document-link[]/@url", "document-link[]/@format", "document-link[]/title/narrative",
+        "document-link[]/category[]/@code", "document-link[]/language[]/@code",
+        "other-identifier[]/@ref", "other-identifier[]/@type", "other-identifier[]/owner-org/@ref",
+        "other-identifier[]/owner-org/narrative",
+    ],
+    ORGANISATION: [
+        "@default-currency", "@last-updated-datetime", "organisation-identifier", "name/narrative",
+        "reporting-org/@ref", "total-budget[]/@status", "total-budget[]/period-start/@iso-date",
+        "total-budget[]/period-end/@iso-date", "total-budget[]/value/$", "total-budget[]/value/@currency",
+        "total-budget[]/value/@value-date", "recipient-country-budget[]/recipient-country/@code",
+        "recipient-country-budget[]/period-start/@iso-date", "recipient-country-budget[]/period-end/@iso-date",
+        "recipient-country-budget[]/value/$", "recipient-country-budget[]/value/@currency",
+        "document-link[]/category[]/@code", "document-link[]/language[]/@code",
+    ],
+}
