@@ -133,14 +133,14 @@ def round_fractions(items: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
-    """One row per document: id, size (words), source, source_size, target (words wanted of its source), copies, taken.
+    """One row per document: id, th (hash of the text), size (words), source, source_size, target (words wanted of its source), copies, taken.
 
     Null and empty texts have no words and one copy at most, which takes none. Null is a source
     of its own. Rows with the same id and text get the same number of copies, and
     count as one larger document. Other columns are not read. At most ``most``
     copies are taken of a document, rounded up.
     """
-    rows = stage(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
+    rows = stage(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("th"), F.col(source_col).cast("string").alias("source"),
                              F.sha2(F.concat_ws(":", F.coalesce(F.col(id_col).cast("string"), F.lit("-")),
                                                 F.xxhash64(F.col(text_col)), F.coalesce(F.col(source_col).cast("string"), F.lit("")),
                                                 F.col(source_col).isNull().cast("int")), 256).substr(1, 24).alias("key"),
@@ -156,7 +156,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     whole = F.when(part >= 1 - 1e-9, F.ceil("ratio")).otherwise(F.floor("ratio"))
     copies = (whole + F.coalesce("extra", F.lit(0))).cast("long")
     return wanted.join(extra, "key", "left").select(
-        F.col("id").alias(id_col), "size", F.col("source").alias(source_col), "source_size", "target",
+        F.col("id").alias(id_col), "th", "size", F.col("source").alias(source_col), "source_size", "target",
         copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
