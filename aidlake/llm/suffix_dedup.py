@@ -7,7 +7,7 @@ the input, so the order of removal does not matter.
 How it works, on groups of documents spread evenly by their id:
 
 1. Whole texts that repeat an earlier one are found by digest; they need no search.
-2. Of the others, every window of ``width`` bytes elects the 16-byte gram with the
+2. Of the others, every window of ``width`` bytes elects the 24-byte gram with the
    least hash as its anchor. Equal windows elect equal anchors wherever they
    stand, so only windows whose anchor occurs in two documents can repeat.
 3. Those windows are suffix-sorted. Suffixes that share an anchor are merge
@@ -33,7 +33,7 @@ from ..session import stage
 from . import batches as B
 
 WIDTH = 50
-GRAM = 16
+GRAM = 24
 #: Text bytes of one group of documents, and of the documents whose grams meet in one bucket.
 GROUP_BYTES = 24 << 20
 BUCKET_BYTES = 16 << 20
@@ -47,12 +47,18 @@ SORT_ROWS = 40_000
 # ------------------------------------------------------------------ anchors
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """Polynomial hash of the GRAM bytes that start at each position, by doubling."""
-    h, factor, step = data.astype(np.uint64) + np.uint64(1), BASE, 1
-    while step < GRAM:
-        h = h[:-step] * np.uint64(factor) + h[step:]
+    """Polynomial hash of the GRAM bytes that start at each position, put together from powers of two."""
+    part, factor, step = data.astype(np.uint64) + np.uint64(1), BASE, 1
+    out, done = None, 0
+    while True:
+        if GRAM & step:
+            # The shorter part stands behind this one.
+            out = part if out is None else part[:len(out) - step] * np.uint64(pow(BASE, done, 1 << 64)) + out[step:]
+            done += step
+        if done == GRAM:
+            return out * SPREAD
+        part = part[:-step] * np.uint64(factor) + part[step:]
         factor, step = factor * factor % (1 << 64), step * 2
-    return h * SPREAD
 
 
 def _slide(x: np.ndarray, size: int, op) -> np.ndarray:
@@ -234,6 +240,10 @@ class Suffixes:
         self.power = powers(base)
         terms = (data.astype(np.uint64) + np.uint64(1)) * powers(inverse)[:n]
         self.prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+        padded = np.append(data, np.zeros(7, np.uint8))
+        self.head = np.zeros(n, np.uint64)
+        for i in range(8):
+            self.head = (self.head << np.uint64(8)) | padded[i:i + n]
 
     def common(self, p: np.ndarray, q: np.ndarray) -> np.ndarray:
         """Length of the common extension of suffixes p and q, by binary search on equal hashes."""
@@ -253,11 +263,17 @@ class Suffixes:
         return out
 
     def before(self, p: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(suffix p sorts before q, they agree on all ``width`` bytes)."""
-        length = self.common(p, q)
-        tie = length >= self.width
-        end = len(self.data) - 1
-        return ~tie & (self.data[np.minimum(p + length, end)] < self.data[np.minimum(q + length, end)]), tie
+        """(suffix p sorts before q, they agree on all ``width`` bytes); their first 8 bytes often tell."""
+        a, b = self.head[p], self.head[q]
+        less, tie = a < b, np.zeros(len(p), bool)
+        rest = np.flatnonzero(a == b)
+        if len(rest):
+            p, q = p[rest], q[rest]
+            length = self.common(p, q)
+            tie[rest] = length >= self.width
+            end = len(self.data) - 1
+            less[rest] = ~tie[rest] & (self.data[np.minimum(p + length, end)] < self.data[np.minimum(q + length, end)])
+        return less, tie
 
     def sort(self, at: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Merge sort of all groups at once; ``start`` and ``size`` are those of each suffix's group.
@@ -266,6 +282,10 @@ class Suffixes:
         """
         at, width = at.copy(), 1
         place = np.arange(len(at)) - start
+        inside = np.flatnonzero(start[1:] == start[:-1]) + 1
+        falls = np.zeros(len(at), bool)  # groups that are in order already need no merging
+        falls[start[inside[self.before(at[inside], at[inside - 1])[0]]]] = True
+        size = np.where(falls[start], size, 1)
         while True:
             active = np.flatnonzero(size > width)
             if not len(active):
@@ -313,7 +333,26 @@ class Suffixes:
 
 
 def repeated_windows(pieces: pa.Table, width: int) -> pa.Table:
-    """(grp, id, th, start, stop) of windows that a smaller id also has; whole anchors only."""
+    """(grp, id, th, start, stop) of windows that a smaller id also has; whole anchors only, rows by anchor and id.
+
+    Equal pieces are sorted once, for the smallest id; an anchor with one piece left repeats nothing else.
+    """
+    first: dict[tuple, int] = {}
+    data, offsets = B.buffer(B.as_bytes(pieces["bytes"]))
+    raw, edge = data.tobytes(), offsets.tolist()
+    anchor, shift, ids = (pieces[c].to_numpy().tolist() for c in ("anchor", "shift", "id"))
+    later = np.array([first.setdefault((a, s, raw[b:e]), i) < i
+                      for a, s, b, e, i in zip(anchor, shift, edge, edge[1:], ids)], bool)
+    names = ["grp", "id", "th", "start", "stop"]
+    settled = pieces.filter(pa.array(later)).select(names)
+    pieces = pieces.filter(pa.array(~later)).combine_chunks()
+    anchor = pieces["anchor"].to_numpy()
+    same = anchor[1:] == anchor[:-1]
+    pieces = pieces.filter(pa.array(np.concatenate([[False], same]) | np.concatenate([same, [False]]))).combine_chunks()
+    return pa.concat_tables([settled, _sorted_repeats(pieces, width)]) if len(pieces) else settled
+
+
+def _sorted_repeats(pieces: pa.Table, width: int) -> pa.Table:
     data, offsets = B.buffer(B.as_bytes(pieces["bytes"]))
     ids, anchor = pieces["id"].to_numpy(), pieces["anchor"].to_numpy()
     count = np.diff(offsets) - width + 1
@@ -321,15 +360,21 @@ def repeated_windows(pieces: pa.Table, width: int) -> pa.Table:
     step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     shift = pieces["shift"].to_numpy()[row] - step
     at = offsets[:-1][row] + step
-    order = np.lexsort((shift, anchor[row]))
-    at, row, shift = at[order], row[order], shift[order]
-    new = np.ones(len(at), bool)
-    new[1:] = (anchor[row[1:]] != anchor[row[:-1]]) | (shift[1:] != shift[:-1])
-    heads = np.flatnonzero(new)
+    suffixes = Suffixes(data, width)
+    # Equal windows also agree on where their anchor stands and on their first and last 8 bytes.
+    key = anchor[row].view(np.uint64) + shift.astype(np.uint64) * SPREAD
+    for edge in (suffixes.head[at], suffixes.head[at + width - 8]):
+        key = (key ^ (key >> np.uint64(29)) ^ edge) * SPREAD
+    order = np.argsort(key)
+    key, at, row = key[order], at[order], row[order]
+    same = key[1:] == key[:-1]
+    paired = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+    key, at, row = key[paired], at[paired], row[paired]
+    heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
     sizes = np.diff(np.append(heads, len(at)))
     owner_of = np.empty(len(data), np.int64)
     owner_of[at] = row
-    at, new = Suffixes(data, width).classes(at, np.repeat(heads, sizes), np.repeat(sizes, sizes))
+    at, new = suffixes.classes(at, np.repeat(heads, sizes), np.repeat(sizes, sizes))
     row = owner_of[at]
     heads = np.flatnonzero(new)
     least = np.repeat(np.minimum.reduceat(ids[row], heads), np.diff(np.append(heads, len(at)))) if len(at) else ids[:0]
@@ -417,7 +462,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     A null or empty text has no bytes and stays. Rows with the same id never
     remove each other's bytes; a null id counts as later than every other id.
     Other columns of ``docs`` are not read. Removal may cut a character's bytes,
-    so ``kept`` is binary. ``width`` is at least 16.
+    so ``kept`` is binary. ``width`` is at least 24.
     """
     if width < GRAM:
         raise ValueError(f"width must be at least {GRAM}")
@@ -445,7 +490,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     notes = shared.select("grp", F.lit(None).cast("long").alias("id"), F.lit(None).cast("long").alias("th"), "grams") \
         .unionByName(copies.withColumn("grams", F.lit(None).cast("binary")))
     pieces = with_texts(notes, _pieces(width), PIECES)
-    spans = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    spans = pieces.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(
         _sorted_spans(width), "grp long, id long, th long, start long, stop long")
     whole = copies.select("grp", "id", "th", F.lit(0).cast("long").alias("start"), F.lit(-1).cast("long").alias("stop"))
     out = with_texts(spans.unionByName(whole), _removal(width), RESULT)
