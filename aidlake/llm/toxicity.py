@@ -25,6 +25,8 @@ from . import batches as B
 
 SAMPLE = 30_000
 FEATURES = 4_000
+#: How much commoner a gram is among toxic documents than among others.
+LIFT = 2
 TABLE = 1 << 20
 LENGTHS = (4, 5, 6)
 THRESHOLD = 0.3
@@ -115,8 +117,8 @@ def _bags(grams: np.ndarray):
                     which.append(slot[slots[hit]])
                 for column, value in zip(rows, (len(starts), np.concatenate(at), np.concatenate(which)), strict=True):
                     column.append(value)
-            yield pa.record_batch([labels, pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.list_(pa.int64())),
-                                   pa.array(rows[2], pa.list_(pa.int64()))], names=["toxic", "n", "sentence", "gram"])
+            yield pa.record_batch([labels, pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.list_(pa.int32())),
+                                   pa.array(rows[2], pa.list_(pa.int32()))], names=["toxic", "n", "sentence", "gram"])
 
     return run
 
@@ -170,13 +172,13 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -
     spread = F.sqrt(pooled * (1 - pooled) * (1 / positive + 1 / negative) + 1e-12)
     chosen = rows.mapInArrow(_counts, "gram long, clean long, toxic long").groupBy("gram") \
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")) \
-        .withColumn("strength", (share[0] - share[1]) / spread).filter("strength > 4") \
+        .withColumn("strength", (share[0] - share[1]) / spread).filter(F.col("strength") > 4).filter(share[0] >= LIFT * share[1]) \
         .orderBy(F.desc("strength"), "gram").limit(FEATURES).collect()
     grams = np.array([r["gram"] for r in chosen], np.int64)
-    bags = rows.mapInArrow(_bags(grams), "toxic int, n long, sentence array<long>, gram array<long>").toArrow()
+    bags = rows.mapInArrow(_bags(grams), "toxic int, n long, sentence array<int>, gram array<int>").toArrow()
     labels, count = bags["toxic"].to_numpy(), bags["n"].to_numpy()
-    lists = bags["sentence"].combine_chunks(), bags["gram"].combine_chunks()
-    sentence, gram = (np.asarray(x.flatten()) for x in lists)
+    lists = [bags[c].combine_chunks() for c in ("sentence", "gram")]
+    sentence, gram = (np.asarray(x.flatten()).astype(np.int64) for x in lists)
     bag = np.repeat(np.arange(len(labels)), np.asarray(lists[0].value_lengths()))
     weights, bias = noisy_or_fit(labels, count, bag, sentence, gram, len(grams))
     return ToxicityModel(grams, weights, bias)
