@@ -1,39 +1,51 @@
-"""Well-formedness test of XML text, as built-in column expressions.
-
-``from_xml`` is lenient: a misspelt closing tag can yield a root with no
-records instead of an error, so it cannot tell a broken file from an empty one.
-This check removes comments, declarations and empty-element tags, then
-repeatedly removes innermost ``<name ...>text</name>`` pairs (a back-reference
-makes the end tag match its start tag). A document is well-formed when nothing
-tag-like is left after as many passes as the nesting is deep. Everything runs
-as JVM regular expressions inside generated code; no Python touches the text.
+"""Strict test of XML text.
+
+``from_xml`` is lenient: a bare ``&`` or a misspelt end tag makes it drop the
+records around the fault without an error, so it cannot tell a broken file from
+a short one. A strict parser reads each file once, whatever its depth, and
+counts the records that must come out of it.
 """
 
 from __future__ import annotations
 
+from xml.parsers import expat
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from .values import col_of
 
-# Comments, character data sections, processing instructions and declarations.
-_NON_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<![A-Za-z][^>]*>"
-# Empty-element tags.
-_EMPTY_ELEMENT = r"<[^>]*/>"
-# An innermost element: start tag, text without tags, matching end tag.
-_INNERMOST = r"<([^\s/>]+)(?:\s[^>]*)?>[^<]*</\1\s*>"
 
-# Passes used when the caller does not know the nesting depth.
-DEFAULT_PASSES = 16
+def count_root_children(content: str | None, name: str) -> int | None:
+    """Number of ``name`` elements directly below the root; null when ``content`` is null or not well-formed."""
+    if content is None:
+        return None
+    depth = found = 0
+
+    def start(tag, attributes):
+        nonlocal depth, found
+        found += depth == 1 and tag == name
+        depth += 1
+
+    def end(tag):
+        nonlocal depth
+        depth -= 1
+
+    parser = expat.ParserCreate()
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    try:
+        parser.Parse(content, True)
+    except (expat.ExpatError, UnicodeEncodeError):
+        return None
+    return found
 
 
-def xml_well_formed(content, passes: int = DEFAULT_PASSES) -> Column:
-    """True when ``content`` nests correctly within ``passes`` levels; null when null.
+def xml_root_children(content, name) -> Column:
+    """``count_root_children`` as a column.
 
-    ``passes`` must be at least the element nesting depth of the documents
-    (root included); deeper documents are reported as not well-formed.
+    One value is a whole file, so the cost of a Python call is small beside the
+    parse; rows go over in small batches, which bounds memory for large files.
     """
-    c = F.regexp_replace(F.regexp_replace(col_of(content), _NON_TAGS, ""), _EMPTY_ELEMENT, "")
-    for _ in range(passes):
-        c = F.regexp_replace(c, _INNERMOST, "")
-    return ~c.contains("<")
+    return F.udf(count_root_children, LongType(), useArrow=False)(col_of(content), col_of(name))

@@ -47,12 +47,8 @@ def load_organisation_records(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_bad_files(spark: SparkSession, base: str) -> DataFrame:
     """Current files that yield no records: failed fetches and broken XML."""
-    from ..sources.records import file_status
-    # Only the well-formedness scan is needed: no record is parsed.
-    files = file_status(model(spark, base).current_files)
-    return files.filter(~F.col("well_formed")).select(
-        "filetype", "file_path", "prefix", "http_status",
-        F.when(~F.col("fetched_ok"), F.lit("fetch_failed")).otherwise(F.lit("unparseable")).alias("reason"))
+    from ..sources.records import quarantined_files
+    return quarantined_files(model(spark, base).current_files)
 
 
 def record_counts(spark: SparkSession, base: str) -> DataFrame:

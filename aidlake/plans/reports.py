@@ -192,14 +192,16 @@ def publisher_data_quality(spark, base):
 
 def file_change_summary(spark, base):
     """Identifiers added, removed and kept between successive versions of each file."""
-    from ..sources.records import XML_OPTIONS, file_status
+    from ..sources.records import XML_OPTIONS, file_status, read_whole
     m = model(spark, base)
     fetches = m.tables.activity_files.dropDuplicates()
     ident_schema = "struct<`iati-activity`: array<struct<`iati-identifier`: string>>>"
-    ok = file_status(fetches.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path"))
-    ok = ok.filter("well_formed")
-    doc = F.from_xml("content", ident_schema, XML_OPTIONS)
-    ids = F.transform(F.coalesce(doc["iati-activity"], F.array()), lambda r: strip(r["iati-identifier"]))
+    ok = file_status(fetches.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path"),
+                     F.lit(P.RECORD_ELEMENT[P.ACTIVITY]))
+    ok = ok.filter("record_elements IS NOT NULL").withColumn("_doc", F.from_xml("content", ident_schema, XML_OPTIONS))
+    records = F.col("_doc")["iati-activity"]
+    ok = ok.filter(read_whole(records))
+    ids = F.transform(F.coalesce(records, F.array()), lambda r: strip(r["iati-identifier"]))
     ids = F.array_distinct(F.filter(ids, lambda x: x.isNotNull() & (x != "")))
     versions = ok.select("file_path", "snapshot_date", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
                          "content", ids.alias("ids"))

@@ -2,7 +2,8 @@
 
 Each current file is parsed where it lies (no shuffle of the XML text) with
 ``from_xml`` and an explicit all-text schema built from the standard's
-dictionary; a separate tag scan decides whether the file is well-formed.
+dictionary; a strict parser decides whether the file is well-formed and how many
+records it must yield, so a file is read whole or quarantined whole.
 Records are then numbered 1, 2, ... over (file_path, position) with a
 distributed running total over per-file record counts, and version 1 records
 are upgraded to the current layout by a projection.
@@ -19,19 +20,15 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from .. import profile as P
 from ..functions.values import strip
-from ..functions.xmlscan import xml_well_formed
+from ..functions.xmlscan import xml_root_children
 from ..operators.sequence import exclusive_running_total
 from ..operators.upgrade import parse_type, record_type, upgrade_record
 from ..session import stage
-from .files import Tables, current_files
 from .standard import Node, collect_dictionary, load_tree
 
 # Text is kept as written (no trimming); readers trim where values are compared.
 XML_OPTIONS = {"attributePrefix": "@", "valueTag": "$", "mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}
 
-# Above this many files the per-file offsets are joined by shuffle, not broadcast.
-BROADCAST_FILE_LIMIT = 2_000_000
-
 
 @dataclass
 class Standard:
@@ -49,18 +46,34 @@ class Standard:
         return Standard(load_tree(rows, P.ACTIVITY), load_tree(rows, P.ORGANISATION))
 
 
-def nesting_depth(node: Node) -> int:
-    """Element nesting depth of a record tree (the record element counts 1)."""
-    return 1 + max((nesting_depth(c) for c in node.elements), default=0)
+def file_status(files: DataFrame, element: Column) -> DataFrame:
+    """Adds ``fetched_ok`` and ``record_elements``: how many ``element`` children the root has, null if unparseable."""
+    ok = F.coalesce((F.col("http_status") == 200) & F.col("content").isNotNull(), F.lit(False))
+    return files.withColumn("fetched_ok", ok).withColumn(
+        "record_elements", xml_root_children(F.when(ok, F.col("content")), element))
 
 
-def file_status(files: DataFrame, passes: int = 16) -> DataFrame:
-    """Adds ``fetched_ok`` and ``well_formed`` to current files."""
-    ok = (F.col("http_status") == 200) & F.col("content").isNotNull()
-    return (
-        files.withColumn("fetched_ok", F.coalesce(ok, F.lit(False)))
-        .withColumn("well_formed", F.col("fetched_ok") & F.coalesce(xml_well_formed("content", passes), F.lit(False)))
-    )
+def read_whole(records: Column) -> Column:
+    """True when the file is well-formed and ``records`` holds every record element of it.
+
+    The two differ where the lenient parser gives up on well-formed text, for
+    example on entities that the file declares itself.
+    """
+    return F.coalesce(F.col("record_elements") == F.coalesce(F.size(records), F.lit(0)), F.lit(False))
+
+
+def quarantined_files(files: DataFrame) -> DataFrame:
+    """Current files of both kinds that yield no records, with the reason. Records are counted, not converted."""
+    element = F.when(F.col("filetype") == P.ACTIVITY, P.RECORD_ELEMENT[P.ACTIVITY]).otherwise(
+        P.RECORD_ELEMENT[P.ORGANISATION])
+    record = ArrayType(StructType([StructField("@version", StringType())]))
+    doc = F.from_xml("content", StructType([StructField(e, record) for e in P.RECORD_ELEMENT.values()]), XML_OPTIONS)
+    found = F.when(F.col("filetype") == P.ACTIVITY, F.col("_doc")[P.RECORD_ELEMENT[P.ACTIVITY]]).otherwise(
+        F.col("_doc")[P.RECORD_ELEMENT[P.ORGANISATION]])
+    status = file_status(files, element).withColumn("_doc", F.when(F.col("record_elements") > 0, doc))
+    return status.filter(~read_whole(found)).select(
+        "filetype", "file_path", "prefix", "http_status",
+        F.when(~F.col("fetched_ok"), F.lit("fetch_failed")).otherwise(F.lit("unparseable")).alias("reason"))
 
 
 def parse_files(files: DataFrame, kind: str, tree: Node) -> DataFrame:
@@ -70,18 +83,16 @@ def parse_files(files: DataFrame, kind: str, tree: Node) -> DataFrame:
         StructField("@version", StringType()),
         StructField(P.RECORD_ELEMENT[kind], ArrayType(src)),
     ])
-    parsed = F.from_xml(F.col("content"), root, XML_OPTIONS)
     usable = F.col("well_formed")
-    # Root and record levels plus the record tree, with room for unlisted elements.
-    passes = nesting_depth(tree) + 6
     return (
-        file_status(files, passes)
-        .withColumn("_doc", F.when(usable, parsed))
+        file_status(files, F.lit(P.RECORD_ELEMENT[kind]))
+        .withColumn("_doc", F.when(F.col("record_elements").isNotNull(), F.from_xml("content", root, XML_OPTIONS)))
+        .withColumn("well_formed", read_whole(F.col("_doc")[P.RECORD_ELEMENT[kind]]))
         .withColumn("version", F.when(usable, F.coalesce(F.col("_doc")["@version"], F.lit(P.DEFAULT_VERSION))))
         .withColumn("_records", F.when(usable, F.coalesce(F.col("_doc")[P.RECORD_ELEMENT[kind]],
                                                            F.array().cast(ArrayType(src)))))
         .withColumn("record_count", F.coalesce(F.size("_records"), F.lit(0)).cast("bigint"))
-        .drop("_doc", "content")
+        .drop("_doc", "content", "record_elements")
     )
 
 
@@ -94,11 +105,6 @@ def number_records(parsed: DataFrame) -> DataFrame:
     counts = parsed.filter(F.col("record_count") > 0).select("filetype", "file_path", "record_count")
     starts = exclusive_running_total(counts, ["file_path"], "record_count", "_start")
     starts = starts.select("filetype", "file_path", (F.col("_start") + 1).alias("first_id"))
-    n_files = starts.count()
-    if n_files <= BROADCAST_FILE_LIMIT:
-        starts = F.broadcast(starts)
-    else:
-        starts = starts.hint("shuffle_hash")
     return parsed.join(starts, ["filetype", "file_path"], "inner")
 
 
@@ -162,8 +168,3 @@ def load_records(files: DataFrame, kind: str, standard: Standard, persist: bool
         files_info = stage(files_info, f"{kind}_files")
         parsed.unpersist()
     return Loaded(files_info, records)
-
-
-def load_kind(tables: Tables, kind: str, standard: Standard | None = None) -> Loaded:
-    standard = standard or Standard.from_table(tables.standard_elements)
-    return load_records(current_files(tables, kind), kind, standard)

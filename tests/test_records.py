@@ -73,6 +73,32 @@ def test_quarantine_and_counts(spark, folder):
     assert counts == {"activity": 4, "organisation": 0}
 
 
+def test_files_are_read_whole_or_quarantined(spark):
+    """Made-up files, each broken or unusual in one way; three records where nothing is lost."""
+    def body(middle):
+        return activities(REC_2, middle, REC_2)
+    files = {
+        "bare-ampersand": (body("<title><narrative>Food & water</narrative></title>"), "unparseable"),
+        "end-of-tag-in-attribute": (body('<document-link url="http://x.example/?a>b"/>'), None),
+        "deep": (body("<deep>" * 300 + "</deep>" * 300), None),
+        "empty": ("", "unparseable"),
+        "plain-text": ("Service unavailable", "unparseable"),
+        "two-roots": (body("") + "<more/>", "unparseable"),
+        "text-after-root": (body("") + "more", "unparseable"),
+        "bad-attribute": (body("<sector code=1/>"), "unparseable"),
+        "section": (body("<title><narrative><![CDATA[a < b & c]]></narrative></title>"), None),
+        "declared-encoding": (body("<title><narrative>é</narrative></title>").replace("UTF-8", "ISO-8859-1"), None),
+        "own-entity": (body("<title><narrative>&own;</narrative></title>").replace(
+            "<iati-activities", '<!DOCTYPE a [<!ENTITY own "x">]><iati-activities', 1), "unparseable"),
+        "other-depth": (body("<other><iati-activity/></other>"), None),
+    }
+    folder = make_tables([file_row("odd", name, text) for name, (text, _) in files.items()])
+    bad = {r["file_path"]: r["reason"] for r in rows(Q.quarantine_bad_files(spark, folder))}
+    assert bad == {f"odd/{name}.xml": reason for name, (_, reason) in files.items() if reason}
+    loaded = Q.load_activity_records(spark, folder).groupBy("dataset").count()
+    assert {r["dataset"]: r["count"] for r in rows(loaded)} == {name: 3 for name, (_, why) in files.items() if not why}
+
+
 def test_record_ids_and_versions(spark, folder):
     got = rows(Q.load_activity_records(spark, folder), ["record_id"])
     assert [(r["record_id"], r["file_path"], r["position"]) for r in got] == [
