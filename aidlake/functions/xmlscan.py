@@ -17,35 +17,34 @@ from pyspark.sql.types import LongType
 from .values import col_of
 
 
-def count_root_children(content: str | None, name: str) -> int | None:
-    """Number of ``name`` elements directly below the root; null when ``content`` is null or not well-formed."""
-    if content is None:
-        return None
-    depth = found = 0
-
-    def start(tag, attributes):
-        nonlocal depth, found
-        found += depth == 1 and tag == name
-        depth += 1
-
-    def end(tag):
-        nonlocal depth
-        depth -= 1
-
-    parser = expat.ParserCreate()
-    parser.StartElementHandler = start
-    parser.EndElementHandler = end
-    try:
-        parser.Parse(content, True)
-    except (expat.ExpatError, UnicodeEncodeError):
-        return None
-    return found
-
-
 def xml_root_children(content, name) -> Column:
-    """``count_root_children`` as a column.
+    """Number of ``name`` elements directly below the root; null when ``content`` is null or not well-formed.
 
     One value is a whole file, so the cost of a Python call is small beside the
     parse; rows go over in small batches, which bounds memory for large files.
     """
-    return F.udf(count_root_children, LongType(), useArrow=False)(col_of(content), col_of(name))
+    # A local function travels with the job, so executors need no copy of this package.
+    def count(text, element):
+        if text is None:
+            return None
+        depth = found = 0
+
+        def start(tag, attributes):
+            nonlocal depth, found
+            found += depth == 1 and tag == element
+            depth += 1
+
+        def end(tag):
+            nonlocal depth
+            depth -= 1
+
+        parser = expat.ParserCreate()
+        parser.StartElementHandler = start
+        parser.EndElementHandler = end
+        try:
+            parser.Parse(text, True)
+        except (expat.ExpatError, UnicodeEncodeError):
+            return None
+        return found
+
+    return F.udf(count, LongType(), useArrow=False)(col_of(content), col_of(name))
