@@ -124,3 +124,8 @@ def find_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id",
     form = canonical(F.col(text_col))
     return docs.select(F.col(id_col), F.sha2(form, 256).alias("digest")).join(digests, "digest") \
         .select(id_col, "license_id", "digest")
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Every document that is a known licence as a whole."""
+    return find_licenses(spark.read.parquet(f"{base}/documents.parquet"), known_licenses(spark))
