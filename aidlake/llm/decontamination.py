@@ -3,8 +3,10 @@
 A passage counts as found if a window of the item's size in words shares at least
 0.8 of the item's five-word shingles, each weighted by how often it occurs.
 
-Only windows that line up with an item at a shared shingle can do so; they are
-found by one hash lookup a shingle. Each such window gets a SimHash fingerprint.
+Moving a window right to its first shared shingle never lowers what it shares, so
+only windows that start at one are tried, or the last one of the document. Shared
+shingles are found by one hash lookup each, in any order, and a window with too few
+of them to reach the similarity is left out. Each other window gets a SimHash fingerprint.
 Cut into ``RADIUS + 1`` blocks, two fingerprints within the radius agree on at least
 one, so an equality join on (item, block, value) finds all of them, and the exact
 similarity decides. Everything is a DataFrame expression.
@@ -62,6 +64,16 @@ def similarity(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
+def window_starts(places: Column, length: Column, count: Column, least: float) -> Column:
+    """Starts of the windows of ``length`` shingles that can reach the similarity ``least``.
+
+    ``places`` are the sorted places of the shared shingles among the document's ``count``.
+    """
+    needed = F.greatest(F.ceil(least * (length + F.least(length, count)) / (1 + least) - 1e-9), F.lit(1)).cast("int")
+    full = F.filter(places, lambda at, i: F.coalesce(F.get(places, i + needed - 1) < at + length, F.lit(False)))
+    return F.array_distinct(F.transform(full, lambda at: F.greatest(F.least(at, count - length), F.lit(0))))
+
+
 def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_id_col: str = "item_id", item_text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """(id, th, item_id, similarity, start_word, n_words): the best window of each item in each document that holds it.
@@ -74,16 +86,18 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     wanted = items.select(F.col(item_id_col).alias("item_id"), shingles(F.col(item_text_col)).alias("item")) \
         .filter(F.size("item") > 0).dropDuplicates(["item_id", "item"])
     wanted = stage(wanted.withColumn("print", fingerprint(F.col("item"))), "items")
-    lookup = stage(wanted.select("item_id", F.size("item").alias("length"), F.posexplode("item").alias("place", "hash"))
-                   .groupBy("hash").agg(F.collect_set(F.struct("item_id", "length", "place")).alias("spots")), "lookup")
+    lookup = stage(wanted.select("item_id", F.size("item").alias("length"), F.explode("item").alias("hash"))
+                   .groupBy("hash").agg(F.collect_set(F.struct("item_id", "length")).alias("spots")), "lookup")
     if lookup.count() <= BROADCAST_ROWS:
         lookup = F.broadcast(lookup)
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("th"), F.col(text_col).alias("text"))
     found = rows.select("id", "th", shingles(F.col("text")).alias("doc")) \
         .select("id", "th", F.size("doc").alias("count"), F.posexplode("doc").alias("at", "hash")).join(lookup, "hash") \
         .select("id", "th", "count", "at", F.explode("spots").alias("spot"))
-    start = F.greatest(F.least(F.col("at") - F.col("spot.place"), F.col("count") - F.col("spot.length")), F.lit(0))
-    spots = stage(found.select("id", "th", "spot.item_id", "spot.length", start.alias("start")).distinct(), "windows")
+    shared = found.groupBy("id", "th", "count", "spot.item_id", "spot.length") \
+        .agg(F.array_sort(F.collect_set("at")).alias("places"))
+    spots = stage(shared.select("id", "th", "item_id", "length", F.explode(window_starts(
+        F.col("places"), F.col("length"), F.col("count"), least)).alias("start")), "windows")
     per_text = spots.groupBy("id", "th").agg(F.collect_set(F.struct("item_id", "length", "start")).alias("spots"))
     texts = rows.withColumnsRenamed({"id": "i", "th": "t"}).join(
         per_text, F.col("i").eqNullSafe(F.col("id")) & (F.col("t") == F.col("th")))

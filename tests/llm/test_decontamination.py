@@ -38,6 +38,9 @@ def test_equals_sliding_window(spark):
             at = rng.randrange(len(body) + 1)
             body[at:at] = leak
         docs.append((i, " ".join(body)))
+    for i, (_, item) in enumerate(items[:20]):  # the item's halves swapped, inside a longer document
+        leak, body = item.split(), [word() for _ in range(150)]
+        docs.append((400 + i, " ".join(body[:70] + leak[len(leak) // 2:] + leak[:len(leak) // 2] + body[70:])))
     docs += [(300, None), (301, ""), (302, "few words"), (303, items[0][1]), (303, items[0][1]), (None, items[1][1]),
              (304, "long words " * 20_000 + items[2][1])]
     df = spark.createDataFrame([(*d, 1, "x") for d in docs], "doc_id long, text string, start int, item string")
@@ -51,6 +54,7 @@ def test_equals_sliding_window(spark):
     expected[304, 2] = 1.0
     assert {k: round(v, 9) for k, v in got.items()} == {k: round(v, 9) for k, v in expected.items()}
     assert 20 < len(expected) < 180
+    assert any(i is not None and i >= 400 for i, _ in expected)
 
 
 def test_empty_tables(spark):
