@@ -441,7 +441,10 @@ def near_duplicate_activities(spark, base):
         F.count(F.lit(1)).alias("group_size"), F.countDistinct("iatiidentifier").alias("identifiers"),
         F.countDistinct("prefix").alias("publishers"), F.min("record_id").alias("_first")).filter(
         (F.col("group_size") >= 2) & ((F.col("identifiers") > 1) | (F.col("publishers") > 1)))
-    return keyed.join(groups, key).select(
+    # Records without a start date are a block too.
+    groups = groups.withColumnsRenamed({k: f"_{k}" for k in key})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+    return keyed.join(groups, same).select(
         "_link", "iatiidentifier", "prefix", "title_words", "start_date", "budget_rounded",
         F.col("group_size").cast("bigint"), F.col("identifiers").cast("bigint"),
         F.col("publishers").cast("bigint"), F.col("_first").cast("string").alias("group_id"))

@@ -116,3 +116,12 @@ def test_near_duplicates_are_grouped(spark):
     got = rows(R.near_duplicate_activities(spark, folder), ["iatiidentifier"])
     assert [(r["iatiidentifier"], r["group_size"], r["publishers"], r["group_id"]) for r in got] == [
         ("A1", 2, 2, "1"), ("B1", 2, 2, "1")]
+
+
+def test_near_duplicates_without_a_start_date_are_grouped(spark):
+    from aidlake.plans import reports as R
+    body = "<title><narrative>Clean water</narrative></title><budget><value>1000</value></budget>"
+    folder = make_tables([file_row("p", "a", activities("<iati-identifier>A1</iati-identifier>" + body)),
+                          file_row("q", "b", activities("<iati-identifier>B1</iati-identifier>" + body))], rates=RATES)
+    got = rows(R.near_duplicate_activities(spark, folder), ["iatiidentifier"])
+    assert [(r["iatiidentifier"], r["start_date"], r["group_size"]) for r in got] == [("A1", None, 2), ("B1", None, 2)]
