@@ -31,12 +31,21 @@ HIDDEN = set("""head title script style noscript template textarea select option
 FURNITURE = set("nav header footer aside form menu dialog fieldset".split())
 # Elements that a new one of the same kind ends.
 SIBLINGS = set("p li dt dd tr td th option".split())
-# Words in class, id and role that name furniture, and those that name the main text.
-FURNITURE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|adbox|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|
+# Words that name furniture, and those that only say which or where. A class, id or role names furniture if it is made of
+# these words alone: "site-footer" does, "with-sidebar" and "tag-politics" tell something about the element they stand on.
+FURNITURE_WORD = r"""(?:ads?|advert[a-z]*|adbox|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|gdpr|notices?|alert|popup|
     modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|follow|related|recommended|trending|popular|
-    more-?(?:stories|news)|sidebar|side-?bar|aside|widget|menu|nav\w*|breadcrumbs?|pagination|pager|toolbar|footer|header|
+    more-?(?:stories|news)|sidebar|side-?bar|aside|widgets?|menu|nav[a-z]*|breadcrumbs?|pagination|pager|toolbar|footer|header|
     masthead|copyright|legal|disclaimer|comments?|commentlist|disqus|replies|reply|respond|discussion|reviews?|tags?|
-    complementary|contentinfo|search|skip-?link|hidden|sr-only)(?=$|[\s_-])""", re.I | re.X)
+    complementary|contentinfo|skip-?link|hidden|sr-only)"""
+PLACE_WORD = r"""(?:site|page|global|main|top|bottom|left|right|upper|lower|primary|secondary|first|second|sticky|fixed|mobile|desktop|
+    area|wrap|wrapper|container|box|bar|block|section|region|panel|column|col|row|inner|outer|group|module|unit|slot|list|items?|
+    links?|buttons?|icons?|form|title|heading|text|body|content|post|posts|entry|article|articles|story|stories|media|the|by|\d+)"""
+FURNITURE_NAMES = re.compile(rf"""(?:^|(?<=\s))(?:{PLACE_WORD}[_-]+)*{FURNITURE_WORD}(?:[_-]+(?:{FURNITURE_WORD}|{PLACE_WORD}))*
+    (?=$|\s)""", re.I | re.X)
+# Whole names of the elements around the main text and its title; what else they are called does not make them furniture.
+WRAPPER_NAMES = re.compile(r"""(?:^|(?<=\s))(?:h-?entry|article|post|entry|story|main|content|(?:main|page|site|post|entry|article|story)
+    [_-]?(?:content|body|text)|(?:post|entry|article|story)[_-]?(?:header|heading|title)|body-?text)(?=$|\s)""", re.I | re.X)
 MAIN_NAMES = re.compile(r"""(?:^|[\s_-])(?:article|article-?body|post|post-?(?:body|content)|entry|entry-?content|story|
     story-?body|main|content|body-?text)(?=$|[\s_-])""", re.I | re.X)
 
@@ -69,9 +78,9 @@ class Blocks(HTMLParser):
         hidden |= tag in HIDDEN or "hidden" in given or given.get("aria-hidden") == "true" \
             or "display:none" in given.get("style", "").replace(" ", "").lower()
         # The header of an article holds its title; that of a page does not.
-        # Names on the page as a whole describe its layout.
+        # Names on the page as a whole and on the main text's wrapper describe their layout or topic.
         furniture |= (tag in FURNITURE and not (tag == "header" and main)) \
-            or (tag not in ("html", "body") and bool(FURNITURE_NAMES.search(name)))
+            or (tag not in ("html", "body", "article") and not WRAPPER_NAMES.search(name) and bool(FURNITURE_NAMES.search(name)))
         furniture &= tag != "main"
         self.open.append((tag, hidden, furniture, main | (tag in ("article", "main") or bool(MAIN_NAMES.search(name)))))
 

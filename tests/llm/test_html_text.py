@@ -31,6 +31,14 @@ def test_layouts(name):
     assert H.main_text(html, H.train()) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("name", ["post type-post tag-politics", "content with-sidebar", "post has-comments", "post tag-reviews"])
+def test_names_that_only_mention_furniture(tag, name):
+    html = f"""<nav><a href=/>Home</a></nav><{tag} class="{name}"><div class="entry-header"><h1>Head</h1></div>{P}{P}<div class="post-comments">{P}</div></{tag}>
+        <div class="site-footer widget-area">{P}</div>"""
+    assert H.main_text(html, H.train()) == "\n\n".join(["Head", T, T])
+
+
 def test_tree_fits_its_table_and_a_table_without_main_text():
     import numpy as np
     tree = H.train()
