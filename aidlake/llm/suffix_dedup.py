@@ -4,7 +4,7 @@ A passage is a string of ``width`` bytes that also starts in a document with a
 smaller id. All bytes that such strings cover are removed; strings are judged on
 the input, so the order of removal does not matter.
 
-How it works, on groups of documents spread evenly by their id:
+How it works, on groups of documents spread evenly by their id and text:
 
 1. Whole texts that repeat an earlier one are found by digest; they need no search.
 2. Of the others, every window of ``width`` bytes elects the 24-byte gram with the
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import stage
@@ -455,6 +455,11 @@ def _removal(width: int):
     return run
 
 
+def text_group(groups: int) -> Column:
+    """The group of a row with the columns id and th; rows that share an id, or have none, are spread by their text."""
+    return F.pmod(F.xxhash64("id", "th"), F.lit(groups)).alias("grp")
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              width: int = WIDTH) -> DataFrame:
     """One row per document: id, n_bytes, n_removed, n_spans, spans (byte ranges) and kept (bytes left).
@@ -473,14 +478,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     total = digests.agg(F.sum("size")).first()[0] or 0
     groups, buckets = total // GROUP_BYTES + 1, max(64, total // BUCKET_BYTES)
 
-    def group(c="id"):
-        return F.pmod(F.xxhash64(F.col(c)), F.lit(groups)).alias("grp")
-
     long = digests.filter(F.col("size") >= width)
     first = long.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    copies = long.join(first, "digest").filter(F.col("id") > F.col("first")).select(group(), "id", "th").distinct()
+    copies = long.join(first, "digest").filter(F.col("id") > F.col("first")).select(text_group(groups), "id", "th").distinct()
     copies = stage(copies, "copies")
-    texts = rows.select(group(), "id", "th", "text")
+    texts = rows.select(text_group(groups), "id", "th", "text")
 
     def with_texts(notes, run, schema):
         return texts.groupBy("grp").cogroup(notes.groupBy("grp")).applyInArrow(run, schema)

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aidlake.llm import suffix_dedup as S
 
@@ -72,3 +73,8 @@ def test_sort_survives_hash_collisions():
         assert len(set(strings)) == new.sum()
         assert strings == sorted(strings)
         assert sorted(order.tolist()) == at.tolist()
+
+
+def test_texts_without_an_id_are_spread_over_the_groups(spark):
+    rows = spark.range(200).select(F.lit(S.LAST).alias("id"), F.xxhash64("id").alias("th"))
+    assert rows.select(S.text_group(8)).distinct().count() == 8
