@@ -19,3 +19,11 @@ def test_rewritten_copies_and_other_texts(spark):
     got = sorted(((r.doc_id, r.license_id) for r in L.find_licenses(df, L.known_licenses(spark)).collect()), key=repr)
     assert got == sorted([*expected, (0, "MIT"), (None, "MIT")], key=repr)
     assert L.find_licenses(df.limit(0), L.known_licenses(spark)).count() == 0
+
+
+def test_documents_are_scanned_as_they_are(spark, tmp_path):
+    """Made-up documents: a line that names a licence is not that licence."""
+    rows = [(i, f"Some words.\nLicensed under the {name} License.") for i, name in enumerate(["Apache", "MIT"] * 20)]
+    spark.createDataFrame([*rows, (99, licenses.KNOWN["MIT"])], "doc_id long, text string") \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    assert [(r.doc_id, r.license_id) for r in licenses.document_licenses(spark, str(tmp_path)).collect()] == [(99, "MIT")]
