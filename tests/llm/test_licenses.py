@@ -24,6 +24,6 @@ def test_rewritten_copies_and_other_texts(spark):
 def test_documents_are_scanned_as_they_are(spark, tmp_path):
     """Made-up documents: a line that names a licence is not that licence."""
     rows = [(i, f"Some words.\nLicensed under the {name} License.") for i, name in enumerate(["Apache", "MIT"] * 20)]
-    spark.createDataFrame([*rows, (99, licenses.KNOWN["MIT"])], "doc_id long, text string") \
+    spark.createDataFrame([*rows, (99, L.KNOWN["MIT"])], "doc_id long, text string") \
         .write.parquet(f"{tmp_path}/documents.parquet")
-    assert [(r.doc_id, r.license_id) for r in licenses.document_licenses(spark, str(tmp_path)).collect()] == [(99, "MIT")]
+    assert [(r.doc_id, r.license_id) for r in L.document_licenses(spark, str(tmp_path)).collect()] == [(99, "MIT")]
