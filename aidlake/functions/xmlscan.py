@@ -3,35 +3,63 @@
 ``from_xml`` is lenient: a bare ``&`` or a misspelt end tag makes it drop the
 records around the fault without an error, so it cannot tell a broken file from
 a short one. A strict parser reads each file once, whatever its depth, and
-counts the records that must come out of it.
+lists the records that must come out of it with their children in order. Files
+that declare entities of their own, which ``from_xml`` refuses, are written out
+with the entities replaced.
 """
 
 from __future__ import annotations
 
 from xml.parsers import expat
+from xml.sax.saxutils import escape, quoteattr
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from .values import col_of
 
+SCAN_TYPE = "struct<children: array<array<string>>, expanded: string>"
+# Text with its entities replaced may be so many times as long, beyond a first million characters.
+MOST_EXPANSION = 20
 
-def xml_root_children(content, name) -> Column:
-    """Number of ``name`` elements directly below the root; null when ``content`` is null or not well-formed.
 
-    One value is a whole file, so the cost of a Python call is small beside the
-    parse; rows go over in small batches, which bounds memory for large files.
+def scan_xml(content, name) -> Column:
+    """``children``: the names of the child elements of each ``name`` element directly below the root.
+    ``expanded``: the text without entity declarations, if it has any. Null when ``content`` is null or not well-formed.
     """
     # A local function travels with the job, so executors need no copy of this package.
-    def count(text, element):
+    most = MOST_EXPANSION
+
+    def written_out(text):
+        out, size = [], 0
+
+        def put(piece):
+            nonlocal size
+            size += len(piece)
+            if size > most * len(text) + 1_000_000:
+                raise ValueError("entities expand too far")
+            out.append(piece)
+
+        parser = expat.ParserCreate()
+        parser.StartElementHandler = lambda tag, attributes: put(
+            f"<{tag}{''.join(f' {k}={quoteattr(v)}' for k, v in attributes.items())}>")
+        parser.EndElementHandler = lambda tag: put(f"</{tag}>")
+        parser.CharacterDataHandler = lambda data: put(escape(data))
+        parser.Parse(text, True)
+        return "".join(out)
+
+    def scan(text, element):
         if text is None:
             return None
-        depth = found = 0
+        depth, found, declared = 0, [], []
 
         def start(tag, attributes):
-            nonlocal depth, found
-            found += depth == 1 and tag == element
+            nonlocal depth
+            if depth == 1:
+                found.append([] if tag == element else None)
+            elif depth == 2 and found[-1] is not None:
+                found[-1].append(tag)
             depth += 1
 
         def end(tag):
@@ -41,10 +69,15 @@ def xml_root_children(content, name) -> Column:
         parser = expat.ParserCreate()
         parser.StartElementHandler = start
         parser.EndElementHandler = end
+        parser.EntityDeclHandler = lambda *declaration: declared.append(1)
         try:
             parser.Parse(text, True)
-        except (expat.ExpatError, UnicodeEncodeError):
+            return {"children": [f for f in found if f is not None], "expanded": written_out(text) if declared else None}
+        except (expat.ExpatError, UnicodeEncodeError, ValueError):
             return None
-        return found
 
-    return F.udf(count, LongType(), useArrow=False)(col_of(content), col_of(name))
+    def scan_batch(texts: pa.Array, elements: pa.Array) -> pa.Array:
+        kind = pa.struct([("children", pa.list_(pa.list_(pa.string()))), ("expanded", pa.string())])
+        return pa.array([scan(t.as_py(), e.as_py()) for t, e in zip(texts, elements, strict=True)], kind)
+
+    return F.arrow_udf(scan_batch, SCAN_TYPE)(col_of(content), col_of(name))

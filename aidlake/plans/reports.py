@@ -319,19 +319,24 @@ def v1_other_identifier(spark, base):
 
 
 def canonical_order(spark, base):
-    """Root children of each record in the standard's schema order.
+    """Child elements of each record in the standard's schema order, unlisted ones last.
 
-    Records are parsed into a schema-ordered structure, so the sorted child
-    list is each known element name repeated by its number of occurrences.
+    Elements of one name keep their order, and so do all unlisted ones. Records of
+    version 1 have the children that their upgrade gives them.
     """
     m = model(spark, base)
-    root = m.standard.activity
-    names = []
-    for c in sorted(root.elements, key=lambda c: c.position):
+    known = sorted(m.standard.activity.elements, key=lambda c: c.position)
+    upgraded = []
+    for c in known:
         col = F.col("record")[c.name]
         count = F.coalesce(F.size(col), F.lit(0)) if c.repeatable else F.when(col.isNotNull(), 1).otherwise(0)
-        names.append(F.array_repeat(F.lit(c.name), count.cast("int")))
-    return m.activities.records.select("record_id", F.posexplode(F.concat(*names)).alias("new_position", "name")) \
+        upgraded.append(F.array_repeat(F.lit(c.name), count.cast("int")))
+    names = F.array(*[F.lit(c.name) for c in known])
+    place = lambda name: F.coalesce(F.nullif(F.array_position(names, name), F.lit(0)), F.lit(len(known) + 1))
+    published = F.transform("children", lambda name, i: F.struct(place(name).alias("place"), i.alias("i"), name.alias("name")))
+    ordered = F.when(F.col("version").startswith("1"), F.concat(*upgraded)) \
+        .otherwise(F.transform(F.array_sort(published), lambda x: x["name"]))
+    return m.activities.records.select("record_id", F.posexplode(ordered).alias("new_position", "name")) \
         .select("record_id", F.col("new_position").cast("int"), "name")
 
 

@@ -8,10 +8,12 @@ fetches seen for the path.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import profile as P
+from ..session import stage
 
 FILE_COLUMNS = ["file_path", "prefix", "dataset", "snapshot_date", "fetched_at", "http_status", "content"]
 
@@ -35,12 +37,21 @@ class Tables:
         return self.read(name)
 
 
+def located(fetches: DataFrame) -> DataFrame:
+    """The fetches with ``_at``: the file and row that hold each of them. Rows that lie in no file are written first."""
+    at = F.struct(F.col("_metadata.file_path").alias("part"), F.col("_metadata.row_index").alias("row")).alias("_at")
+    try:
+        return fetches.select(*FILE_COLUMNS, at)
+    except AnalysisException:
+        return stage(fetches.select(*FILE_COLUMNS), "fetches").select(*FILE_COLUMNS, at)
+
+
 def file_fetches(activity_files: DataFrame | None, organisation_files: DataFrame | None) -> DataFrame:
-    """All fetches of both record kinds, tagged with ``filetype``."""
+    """All fetches of both record kinds, tagged with ``filetype`` and with the place they lie in."""
     parts = []
     for kind, df in ((P.ACTIVITY, activity_files), (P.ORGANISATION, organisation_files)):
         if df is not None:
-            parts.append(df.select(F.lit(kind).alias("filetype"), *[F.col(c) for c in FILE_COLUMNS]))
+            parts.append(located(df).withColumn("filetype", F.lit(kind)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -50,34 +61,34 @@ def file_fetches(activity_files: DataFrame | None, organisation_files: DataFrame
 def latest_file_versions(fetches: DataFrame) -> DataFrame:
     """One row per (filetype, file_path): the newest fetch and the number of distinct fetches.
 
-    The fetches are hash-partitioned once by file key; de-duplication, the
-    count and the ranking then reuse that partitioning, so the XML text is
-    shuffled a single time.
+    Fetches are compared by their keys, times and a digest of the XML text. Only the rows that win are then
+    read with their text, which is never sorted or de-duplicated. Fetches of one file and moment
+    that differ in text are the exception: the greater text wins.
+    """
+    file = ["filetype", "file_path"]
+    narrow = [c for c in ("filetype", *FILE_COLUMNS) if c != "content"]
+    distinct = fetches.select(*narrow, F.sha2("content", 256).alias("digest"), "_at") \
+        .groupBy(*narrow, "digest").agg(F.min("_at").alias("_at"))
+    per_file = Window.partitionBy(*file)
+    newest = per_file.orderBy(F.col("snapshot_date").desc_nulls_last(), F.col("fetched_at").desc_nulls_last())
+    first = stage(
+        distinct.withColumn("fetches", F.count(F.lit(1)).over(per_file)).withColumn("_rank", F.rank().over(newest))
+        .filter("_rank = 1").select(*file, "_at", "fetches", F.count(F.lit(1)).over(per_file).alias("_tied")), "newest_fetches")
+    tied = first.filter("_tied > 1")
+    if not tied.isEmpty():
+        greatest = per_file.orderBy(*[F.col(c).desc_nulls_last() for c in ("content", "http_status", "prefix", "dataset")])
+        settled = fetches.join(tied.select("_at", "fetches"), "_at").withColumn("_nth", F.row_number().over(greatest)) \
+            .filter("_nth = 1").select("_at", "fetches")
+        first = first.filter("_tied = 1").select("_at", "fetches").unionByName(settled)
+    return fetches.join(first.select("_at", "fetches"), "_at").select("filetype", *FILE_COLUMNS, "fetches")
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """The files dealt evenly for parsing, which is bound by CPU.
+
+    An explicit partition count keeps adaptive execution from merging them into a few tasks.
     """
-    # An explicit partition count keeps adaptive execution from merging the
-    # files into a few tasks: parsing them is CPU-bound.
-    n = int(fetches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = fetches.repartition(n, "filetype", "file_path")
-    distinct = keyed.dropDuplicates()
-    per_file = Window.partitionBy("filetype", "file_path")
-    newest = per_file.orderBy(
-        F.col("snapshot_date").desc_nulls_last(), F.col("fetched_at").desc_nulls_last(),
-        F.col("content").desc_nulls_last(), F.col("http_status").desc_nulls_last(),
-        F.col("prefix").desc_nulls_last(), F.col("dataset").desc_nulls_last(),
-    )
-    return (
-        distinct.withColumn("fetches", F.count(F.lit(1)).over(per_file))
-        .withColumn("_rank", F.row_number().over(newest))
-        .filter(F.col("_rank") == 1)
-        .select("filetype", *FILE_COLUMNS, "fetches")
-    )
-
-
-def current_files(tables: Tables, kind: str | None = None) -> DataFrame:
-    """Current files of one kind (or both) from the input tables."""
-    act = tables.activity_files if kind in (None, P.ACTIVITY) else None
-    org = tables.organisation_files if kind in (None, P.ORGANISATION) else None
-    return latest_file_versions(file_fetches(act, org))
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_path")
 
 
 # The current file set stated in SQL over the two fetch tables (DuckDB dialect).

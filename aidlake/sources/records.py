@@ -20,10 +20,11 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from .. import profile as P
 from ..functions.values import strip
-from ..functions.xmlscan import xml_root_children
+from ..functions.xmlscan import scan_xml
 from ..operators.sequence import exclusive_running_total
 from ..operators.upgrade import parse_type, record_type, upgrade_record
 from ..session import stage
+from .files import spread
 from .standard import Node, collect_dictionary, load_tree
 
 # Text is kept as written (no trimming); readers trim where values are compared.
@@ -47,17 +48,21 @@ class Standard:
 
 
 def file_status(files: DataFrame, element: Column) -> DataFrame:
-    """Adds ``fetched_ok`` and ``record_elements``: how many ``element`` children the root has, null if unparseable."""
+    """Adds ``fetched_ok``, ``children`` (of each ``element`` below the root, the names of its child elements) and
+    ``record_elements``, the number of those elements; both are null if the file is unparseable.
+
+    Entities that a file declares itself are replaced in ``content``.
+    """
     ok = F.coalesce((F.col("http_status") == 200) & F.col("content").isNotNull(), F.lit(False))
-    return files.withColumn("fetched_ok", ok).withColumn(
-        "record_elements", xml_root_children(F.when(ok, F.col("content")), element))
+    scanned = files.withColumn("fetched_ok", ok).withColumn("_scan", scan_xml(F.when(ok, F.col("content")), element))
+    return scanned.withColumn("content", F.coalesce("_scan.expanded", "content")).withColumn("children", F.col("_scan.children")) \
+        .withColumn("record_elements", F.when(F.col("children").isNotNull(), F.size("children"))).drop("_scan")
 
 
 def read_whole(records: Column) -> Column:
     """True when the file is well-formed and ``records`` holds every record element of it.
 
-    The two differ where the lenient parser gives up on well-formed text, for
-    example on entities that the file declares itself.
+    The two differ where the lenient parser gives up on well-formed text.
     """
     return F.coalesce(F.col("record_elements") == F.coalesce(F.size(records), F.lit(0)), F.lit(False))
 
@@ -70,7 +75,7 @@ def quarantined_files(files: DataFrame) -> DataFrame:
     doc = F.from_xml("content", StructType([StructField(e, record) for e in P.RECORD_ELEMENT.values()]), XML_OPTIONS)
     found = F.when(F.col("filetype") == P.ACTIVITY, F.col("_doc")[P.RECORD_ELEMENT[P.ACTIVITY]]).otherwise(
         F.col("_doc")[P.RECORD_ELEMENT[P.ORGANISATION]])
-    status = file_status(files, element).withColumn("_doc", F.when(F.col("record_elements") > 0, doc))
+    status = file_status(spread(files), element).withColumn("_doc", F.when(F.col("record_elements") > 0, doc))
     return status.filter(~read_whole(found)).select(
         "filetype", "file_path", "prefix", "http_status",
         F.when(~F.col("fetched_ok"), F.lit("fetch_failed")).otherwise(F.lit("unparseable")).alias("reason"))
@@ -125,7 +130,7 @@ def upgrade_column(kind: str, tree: Node, raw: str = "_raw", version: str = "ver
 def explode_records(numbered: DataFrame, kind: str, tree: Node) -> DataFrame:
     """One row per record, upgraded to the current layout."""
     exploded = numbered.select(
-        "file_path", "prefix", "dataset", "version", "first_id",
+        "file_path", "prefix", "dataset", "version", "first_id", "children",
         F.posexplode("_records").alias("position", "_raw"),
     )
     record = upgrade_column(kind, tree)
@@ -136,6 +141,8 @@ def explode_records(numbered: DataFrame, kind: str, tree: Node) -> DataFrame:
         record.alias("record"),
         # Version 1 records also keep their parsed source, for upgrade reports.
         F.when(F.col("version").startswith("1"), F.col("_raw")).alias("legacy"),
+        # Names of the record's child elements as published, in order.
+        F.get("children", F.col("position")).alias("children"),
     )
 
 
@@ -157,10 +164,10 @@ class Loaded:
 def load_records(files: DataFrame, kind: str, standard: Standard, persist: bool = True) -> Loaded:
     """Parse current files of one kind into raw records with stable ids."""
     tree = standard.tree(kind)
-    parsed = parse_files(files.filter(F.col("filetype") == kind), kind, tree)
+    parsed = parse_files(spread(files.filter(F.col("filetype") == kind)), kind, tree)
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     records = explode_records(number_records(parsed), kind, tree)
-    files_info = parsed.drop("_records")
+    files_info = parsed.drop("_records", "children")
     if persist:
         # Raw records feed every table: stage them once as Parquet so that each
         # table is a pruned scan instead of a re-parse and re-upgrade.

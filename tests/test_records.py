@@ -89,7 +89,12 @@ def test_files_are_read_whole_or_quarantined(spark):
         "section": (body("<title><narrative><![CDATA[a < b & c]]></narrative></title>"), None),
         "declared-encoding": (body("<title><narrative>é</narrative></title>").replace("UTF-8", "ISO-8859-1"), None),
         "own-entity": (body("<title><narrative>&own;</narrative></title>").replace(
-            "<iati-activities", '<!DOCTYPE a [<!ENTITY own "x">]><iati-activities', 1), "unparseable"),
+            "<iati-activities", '<!DOCTYPE a [<!ENTITY own "x &#38;#38; <b>y</b>">]><iati-activities', 1), None),
+        "entity-in-section": (body("<title><narrative><![CDATA[&own;]]></narrative></title>").replace(
+            "<iati-activities", '<!DOCTYPE a [<!ENTITY own "x">]><iati-activities', 1), None),
+        "entity-bomb": (body("<title><narrative>&d;</narrative></title>").replace("<iati-activities", "<!DOCTYPE a [" + "".join(
+            f'<!ENTITY {a} "{f"&{b};" * 200 if b else "x" * 200}">' for a, b in (("a", ""), ("b", "a"), ("c", "b"), ("d", "c"))) + "]><iati-activities", 1),
+            "unparseable"),
         "other-depth": (body("<other><iati-activity/></other>"), None),
     }
     folder = make_tables([file_row("odd", name, text) for name, (text, _) in files.items()])
@@ -192,6 +197,14 @@ def test_canonical_order(spark, folder):
     assert names.index("sector") < names.index("transaction") < names.index("result")
 
 
+def test_unlisted_and_repeated_children_keep_their_order(spark):
+    body = ("<zeta/><title/><activity-status code='2'/><alpha/><activity-status code='3'/><zeta/>"
+            "<iati-identifier>QZ-9</iati-identifier>")
+    got = rows(R.canonical_order(spark, make_tables([file_row("p", "p", activities(body))])), ["new_position"])
+    assert [r["new_position"] for r in got] == list(range(7))
+    assert [r["name"] for r in got] == ["iati-identifier", "title", "activity-status", "activity-status", "zeta", "alpha", "zeta"]
+
+
 def test_validation(spark, folder):
     got = {r["record_id"]: r for r in rows(R.validate_activity_records(spark, folder))}
     lines = got[3]["errors"].split("\n")
