@@ -3,7 +3,7 @@
 A page is cut into blocks of text at its block-level tags. A decision tree says for
 each block whether it belongs to the main text, from the number of words and the link
 density of the block and its two neighbours, and from what its enclosing elements
-are called. The tree is trained here on the small labelled table below.
+are called. The tree is trained here on a small table of labelled blocks.
 
 Pages are read whole, one by one, where they lie.
 """
@@ -33,16 +33,19 @@ FURNITURE = set("nav header footer aside form menu dialog fieldset".split())
 SIBLINGS = set("p li dt dd tr td th option".split())
 # Words that name furniture, and those that only say which or where. A class, id or role names furniture if it is made of
 # these words alone: "site-footer" does, "with-sidebar" and "tag-politics" tell something about the element they stand on.
-FURNITURE_WORD = r"""(?:ads?|advert[a-z]*|adbox|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|gdpr|notices?|alert|popup|
+FURNITURE_WORD = r"""(?:ads?|ads?by[a-z]*|advert[a-z]*|adbox|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|gdpr|notices?|alert|popup|
     modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|follow|related|recommended|trending|popular|
     more-?(?:stories|news)|sidebar|side-?bar|aside|widgets?|menu|nav[a-z]*|breadcrumbs?|pagination|pager|toolbar|footer|header|
     masthead|copyright|legal|disclaimer|comments?|commentlist|disqus|replies|reply|respond|discussion|reviews?|tags?|
     complementary|contentinfo|skip-?link|hidden|sr-only)"""
 PLACE_WORD = r"""(?:site|page|global|main|top|bottom|left|right|upper|lower|primary|secondary|first|second|sticky|fixed|mobile|desktop|
     area|wrap|wrapper|container|box|bar|block|section|region|panel|column|col|row|inner|outer|group|module|unit|slot|list|items?|
+    leaderboard|billboard|skyscraper|rectangle|tower|google|users?|readers?|visitors?|customers?|
     links?|buttons?|icons?|form|title|heading|text|body|content|post|posts|entry|article|articles|story|stories|media|the|by|\d+)"""
 FURNITURE_NAMES = re.compile(rf"""(?:^|(?<=\s))(?:{PLACE_WORD}[_-]+)*{FURNITURE_WORD}(?:[_-]+(?:{FURNITURE_WORD}|{PLACE_WORD}))*
     (?=$|\s)""", re.I | re.X)
+# Furniture beside an article, but as likely a topic of sections inside one.
+TOPIC_NAMES = re.compile(r"(?:reviews?|legal|discussion|disclaimer|copyright|popular|trending|alert|notices?|search|social)", re.I)
 # Whole names of the elements around the main text and its title; what else they are called does not make them furniture.
 WRAPPER_NAMES = re.compile(r"""(?:^|(?<=\s))(?:h-?entry|article|post|entry|story|main|content|(?:main|page|site|post|entry|article|story)
     [_-]?(?:content|body|text)|(?:post|entry|article|story)[_-]?(?:header|heading|title)|body-?text)(?=$|\s)""", re.I | re.X)
@@ -80,7 +83,8 @@ class Blocks(HTMLParser):
         # The header of an article holds its title; that of a page does not.
         # Names on the page as a whole and on the main text's wrapper describe their layout or topic.
         furniture |= (tag in FURNITURE and not (tag == "header" and main)) \
-            or (tag not in ("html", "body", "article") and not WRAPPER_NAMES.search(name) and bool(FURNITURE_NAMES.search(name)))
+            or (tag not in ("html", "body", "article") and not WRAPPER_NAMES.search(name)
+                and any(not (main and TOPIC_NAMES.fullmatch(m[0])) for m in FURNITURE_NAMES.finditer(name)))
         furniture &= tag != "main"
         self.open.append((tag, hidden, furniture, main | (tag in ("article", "main") or bool(MAIN_NAMES.search(name)))))
 
@@ -126,79 +130,71 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int, int]]:
 
 # ------------------------------------------------------------------ decision tree
 
-# Labelled blocks of made-up pages, in page order: words, linked words, in furniture, in a main element, main text.
-# An empty line ends a page.
-LABELLED = """
-6 6 1 0 0
-3 3 1 0 0
-9 0 1 0 0
-8 0 0 1 1
-45 0 0 1 1
-1 0 0 1 1
-130 4 0 1 1
-12 0 1 1 0
-60 0 0 1 1
-14 2 1 0 0
-
-1 1 0 0 0
-2 2 0 0 0
-1 1 0 0 0
-7 0 0 0 1
-55 1 0 0 1
-80 0 0 0 1
-4 0 0 0 1
-38 3 0 0 1
-5 5 0 0 0
-6 6 0 0 0
-9 4 0 0 0
-
-3 3 1 0 0
-40 0 1 0 0
-6 0 0 1 1
-3 0 0 1 1
-2 0 0 1 1
-25 25 0 1 1
-70 0 1 1 0
-33 1 1 1 0
-11 1 1 0 0
-
-2 2 0 0 0
-4 4 0 0 0
-30 2 0 0 1
-10 0 0 0 1
-90 0 0 0 1
-120 9 0 0 1
-7 6 0 0 0
-3 3 0 0 0
-
-12 12 1 0 0
-20 0 1 0 0
-18 0 0 0 0
-5 0 0 1 1
-8 2 0 1 1
-3 3 0 1 1
-5 4 0 1 1
-15 0 1 0 0
-2 0 1 1 0
-100 0 1 0 0
-70 0 0 0 0
-
-4 4 1 0 0
-2 2 0 1 1
-6 1 0 1 1
-11 11 0 1 1
-1 1 0 1 1
-9 3 0 1 1
-7 7 0 0 0
-
-5 5 0 0 0
-8 7 0 0 0
-12 0 0 0 1
-65 0 0 0 1
-22 0 0 0 1
-48 2 0 0 1
-6 5 0 0 0
+# Kinds of blocks on made-up pages: least and most words, share of linked words, in furniture, in a main element, main text.
+KINDS = """
+menu       1   5  1.0 1 0 0
+entry      1   5  1.0 0 0 0
+notice     4 120  0.1 1 0 0
+aside      4 120  0.0 0 0 0
+advert     4 120  0.2 1 1 0
+comment    1 200  0.0 1 1 0
+title      1  14  0.0 0 1 1
+text       1 300  0.0 0 1 1
+sources    1 300  0.3 0 1 1
+link       1  14  1.0 0 1 1
+heading    1  14  0.0 0 0 1
+plain     12 300  0.0 0 0 1
+short      1  12  0.0 0 0 1
+cited     12 300  0.2 0 0 1
+teaser     4  16  1.0 0 0 0
+foot       3  14  0.6 0 0 0
 """
+# The blocks of each page in order; "text*9" stands for nine of them.
+PAGES = """
+menu*6 notice title text*12 notice*2
+menu*4 title text*4 advert text*6 link text*3 comment*4 notice
+notice menu*8 title*2 text*9 sources*2 link*3 notice*3
+aside title text*15 aside*3 foot
+entry*6 aside*2 title text*7 title text*7 teaser*4 foot*2
+menu*3 text notice
+entry*5 title link text*2 aside*4 teaser*3
+title text*20 comment*9 notice
+menu*5 aside title sources*8 text*4 advert*2 text*4 aside
+entry*7 heading plain*12 teaser*5 foot*2
+entry*4 heading plain*3 short plain*4 short*2 plain*5 foot*3
+heading plain*9 cited*3 plain*2 teaser*6
+menu*5 heading plain*2 cited plain*6 short plain*3 notice
+entry*9 heading short*2 plain*7 cited*2 foot
+notice*2 plain*6 short*3 plain*4 notice
+heading plain*15
+entry*3 heading plain cited*2 heading plain*4 heading plain*4 teaser*3 foot*4
+menu*4 plain*2 notice*2
+"""
+# How often each page is made, with other numbers of words.
+TIMES = 4
+
+
+def labelled_blocks(kinds: str = KINDS, pages: str = PAGES, times: int = TIMES) -> list[np.ndarray]:
+    """Per page, rows of words, linked words, in furniture, in a main element and main text.
+
+    Short and long blocks are equally likely anywhere, so that no length next to a block speaks against it.
+    """
+    rng = np.random.default_rng(10)
+    kind = {name: np.array(values, float) for name, *values in (line.split() for line in kinds.strip().split("\n"))}
+    out = []
+    for page in pages.strip().split("\n") * times:
+        rows = []
+        for name, _, count in (part.partition("*") for part in page.split()):
+            least, most, linked, *marks = kind[name]
+            for _ in range(int(count or 1)):
+                words = round(np.exp(rng.uniform(np.log(least), np.log(most))))
+                rows.append([words, round(words * linked), *marks])
+        out.append(np.array(rows, float))
+    return out
+
+
+# Examples that each side of a split must have.
+LEAF = 12
 FEATURES = 9
 
 
@@ -222,6 +218,8 @@ def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | float:
         values = np.unique(rows[:, f])
         for limit in (values[1:] + values[:-1]) / 2:
             low = rows[:, f] <= limit
+            if not LEAF <= low.sum() <= len(low) - LEAF:
+                continue
             cost = sum(p.mean() * (1 - p.mean()) * len(p) for p in (labels[low], labels[~low]))
             if cost < best[0]:
                 best = (cost, (f, float(limit), low))
@@ -231,9 +229,9 @@ def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | float:
     return f, limit, grow(rows[low], labels[low], depth - 1), grow(rows[~low], labels[~low], depth - 1)
 
 
-def train(table: str = LABELLED) -> tuple | float:
-    """The tree for a table laid out like ``LABELLED``."""
-    pages = [np.array([line.split() for line in page.split("\n")], float) for page in table.strip().split("\n\n")]
+def train(pages: list[np.ndarray] | None = None) -> tuple | float:
+    """The tree for pages of labelled blocks, those above by default."""
+    pages = labelled_blocks() if pages is None else pages
     return grow(np.concatenate([features(p[:, :4]) for p in pages]), np.concatenate([p[:, 4] for p in pages]))
 
 

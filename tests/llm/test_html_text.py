@@ -1,5 +1,11 @@
 """Main text of made-up pages with other layouts than the training table's."""
 
+import os
+import random
+import re
+from html import unescape
+
+import pyarrow.parquet as pq
 import pytest
 
 from aidlake.llm import html_text as H
@@ -39,13 +45,49 @@ def test_names_that_only_mention_furniture(tag, name):
     assert H.main_text(html, H.train()) == "\n\n".join(["Head", T, T])
 
 
-def test_tree_fits_its_table_and_a_table_without_main_text():
-    import numpy as np
-    tree = H.train()
-    for page in H.LABELLED.strip().split("\n\n"):
-        rows = np.array([line.split() for line in page.split("\n")], float)
-        assert [H.decide(tree, r) for r in H.features(rows[:, :4])] == list(rows[:, 4] == 1)
-    assert H.train("1 1 0 0 0\n2 2 0 0 0") == 0.0
+def test_paragraphs_of_any_length_and_order():
+    rng, tree = random.Random(2), H.train()
+    for _ in range(60):
+        lengths = [rng.choice([1, 2, 5, 10, 28, 60, 95, 100, 180, 300]) for _ in range(rng.randrange(1, 25))]
+        texts = [" ".join(rng.choice(["water", "and", "roads", "of"]) for _ in range(n)) for n in lengths]
+        body = "".join(f"<p>{t}</p>" for t in texts)
+        for start, end in (("<article>", "</article>"), ("<main><div>", "</div></main>")):
+            html = f"<nav><a href=/>Home</a></nav>{start}{body}{end}<footer>{LONG}</footer>"
+            assert H.main_text(html, tree) == "\n\n".join(texts)
+
+
+@pytest.mark.parametrize("name", ["adsbygoogle", "leaderboard-ad", "user-comments", "ad-slot-3", "cookie-notice"])
+def test_boxes_inside_and_outside_the_article(name):
+    html = f'<article>{P}<div class="{name}">{P}</div>{P}</article><div class="{name}">{P}</div>'
+    assert H.main_text(html, H.train()) == f"{T}\n\n{T}"
+
+
+@pytest.mark.parametrize("name", ["reviews", "legal"])
+def test_sections_named_after_their_topic(name):
+    html = f'<article>{P}<section id="{name}">{P}</section></article><div id="{name}">{P}</div>'
+    assert H.main_text(html, H.train()) == f"{T}\n\n{T}"
+
+
+def test_articles_of_given_pages_are_whole():
+    """On these pages everything inside the article element is main text."""
+    pages = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))["html"].to_pylist()
+    tree, seen = H.train(), 0
+    for html in filter(None, pages):
+        article = re.search("<article>(.*)</article>", html, re.S)
+        if article:
+            seen += 1
+            plain = re.sub("<[^>]*>", "", re.sub("</?(?:p|br|h[1-6]|li|ul|div)[^>]*>", " ", article[1]))
+            assert H.main_text(html, tree).split() == unescape(plain).split()
+    assert seen > 100
+
+
+def test_tree_on_layouts_it_was_not_trained_on():
+    pages = H.labelled_blocks(times=8)
+    tree = H.train(pages[::2])
+    right = [H.decide(tree, row) == (label == 1) for page in pages[1::2]
+             for row, label in zip(H.features(page[:, :4]), page[:, 4], strict=True)]
+    assert sum(right) >= 0.9 * len(right)
+    assert H.train([page * [1, 1, 1, 1, 0] for page in pages]) == 0.0
 
 
 def test_rows(spark):
