@@ -82,7 +82,7 @@ def _row_fields(node: Node, record_element: str, elem_path: tuple[str, ...]) ->
                 out.append(FieldSpec("_".join(prefix + [clean(c.name)]), sub + (c.name,), c.leaf_type or "string",
                                      code_path))
             elif c.name == TEXT:
-                fname = "_".join(prefix) if prefix else clean(node.name)
+                fname = "_".join(prefix) or "_"
                 out.append(FieldSpec(fname, sub + (TEXT,), c.leaf_type or "string"))
             elif c.name == NARRATIVE:
                 out.append(FieldSpec("_".join(prefix + [NARRATIVE]), sub + (NARRATIVE,), NARRATIVE))

@@ -55,7 +55,7 @@ def children(base: DataFrame, element: str, parent_link: str = "_link", src: Col
     ).drop("_pos")
 
 
-def _last_date(dates: Column, type_code: str) -> Column:
+def last_date(dates: Column, type_code: str) -> Column:
     chosen = F.filter(dates, lambda d: (strip(d["@type"]) == type_code) & (strip(d["@iso-date"]) != ""))
     return to_datetime(F.try_element_at(chosen, F.lit(-1))["@iso-date"])
 
@@ -70,7 +70,7 @@ def activity_table(base: DataFrame, dec: Decoder) -> DataFrame:
         collapse_narratives(rec["title"]["narrative"]).alias("title_narrative"),
         status.alias("activitystatus_code"),
         dec.name(A + "activity-status/@code", status).alias("activitystatus_codename"),
-        *[_last_date(dates, code).alias(name) for code, name in P.PIVOTED_DATES.items()],
+        *[last_date(dates, code).alias(name) for code, name in P.PIVOTED_DATES.items()],
     )
 
 

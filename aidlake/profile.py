@@ -74,7 +74,7 @@ NON_OBJECT_ERROR = "A non object is in array of objects"
 # names are text elements.
 REQUIRED_PATHS = {
     ACTIVITY: [
-        "@default-currency", "iati-identifier", "reporting-org/@ref", "title/narrative", "activity-status/@code",
+        "@default-currency", "@last-updated-datetime", "iati-identifier", "reporting-org/@ref", "title/narrative", "activity-status/@code",
         "activity-date[]/@type", "activity-date[]/@iso-date",
         "transaction[]/@ref", "transaction[]/transaction-type/@code", "transaction[]/transaction-date/@iso-date",
         "transaction[]/value/$", "transaction[]/value/@currency", "transaction[]/value/@value-date",

@@ -58,14 +58,13 @@ def file_fetches(activity_files: DataFrame | None, organisation_files: DataFrame
     return out.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
 
 
-def latest_file_versions(fetches: DataFrame) -> DataFrame:
-    """One row per (filetype, file_path): the newest fetch and the number of distinct fetches.
+def latest_file_versions(fetches: DataFrame, file: tuple[str, ...] = ("filetype", "file_path")) -> DataFrame:
+    """One row per (filetype, file_path), or other columns: the newest fetch and the number of distinct fetches.
 
     Fetches are compared by their keys, times and a digest of the XML text. Only the rows that win are then
     read with their text, which is never sorted or de-duplicated. Fetches of one file and moment
     that differ in text are the exception: the greater text wins.
     """
-    file = ["filetype", "file_path"]
     narrow = [c for c in ("filetype", *FILE_COLUMNS) if c != "content"]
     distinct = fetches.select(*narrow, F.sha2("content", 256).alias("digest"), "_at") \
         .groupBy(*narrow, "digest").agg(F.min("_at").alias("_at"))

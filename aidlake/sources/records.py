@@ -127,10 +127,10 @@ def upgrade_column(kind: str, tree: Node, raw: str = "_raw", version: str = "ver
     return _UPGRADES[key]
 
 
-def explode_records(numbered: DataFrame, kind: str, tree: Node) -> DataFrame:
-    """One row per record, upgraded to the current layout."""
+def explode_records(numbered: DataFrame, kind: str, tree: Node, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record, upgraded to the current layout, with the columns ``keep`` of its file."""
     exploded = numbered.select(
-        "file_path", "prefix", "dataset", "version", "first_id", "children",
+        "file_path", "prefix", "dataset", "version", "first_id", "children", *keep,
         F.posexplode("_records").alias("position", "_raw"),
     )
     record = upgrade_column(kind, tree)
@@ -142,7 +142,7 @@ def explode_records(numbered: DataFrame, kind: str, tree: Node) -> DataFrame:
         # Version 1 records also keep their parsed source, for upgrade reports.
         F.when(F.col("version").startswith("1"), F.col("_raw")).alias("legacy"),
         # Names of the record's child elements as published, in order.
-        F.get("children", F.col("position")).alias("children"),
+        F.get("children", F.col("position")).alias("children"), *keep,
     )
 
 
