@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .. import profile as P
 from ..functions.values import strip, year_month
 
-# Broadcasting the monthly rates is refused above this many rows.
+# The monthly rates are broadcast up to this many rows.
 MAX_BROADCAST_RATES = 1_000_000
 
 
@@ -40,10 +40,8 @@ def rate_floor_month(as_of: str) -> Column:
 
 
 def broadcast_rates(rates: DataFrame) -> DataFrame:
-    n = rates.count()
-    if n > MAX_BROADCAST_RATES:
-        raise ValueError(f"monthly rate table has {n} rows; expected a bounded months x currencies table")
-    return F.broadcast(rates)
+    """The rates, marked for broadcast if their number is small; beyond that Spark chooses the join."""
+    return F.broadcast(rates) if rates.count() <= MAX_BROADCAST_RATES else rates
 
 
 def with_usd(df: DataFrame, rates: DataFrame, value: str, currency: Column, valuedate: str,

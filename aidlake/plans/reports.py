@@ -11,8 +11,10 @@ from .. import profile as P
 from ..functions.values import collapse_narratives, strip, to_number, to_datetime
 from ..operators import tables as T
 from ..operators.currency import broadcast_rates, effective_currency, with_usd
+from ..operators.similar import alike_groups, title_words
 from ..operators.upgrade import map_code
 from ..operators.validate import record_error_lines
+from ..session import stage
 from .queries import model
 
 SPEND = list(P.SPEND_TYPES)
@@ -417,39 +419,26 @@ def sector_classifier(spark, base):
 def near_duplicate_activities(spark, base):
     """Records that describe the same activity under different identifiers or publishers.
 
-    Records are blocked on a normalised description of the activity: the set of
-    title words (case, punctuation and word order ignored), the
-    planned (else actual) start date, and the total budget rounded to two
-    significant figures. Records sharing a block with another identifier or
-    publisher are reported with the block's size and its least link. Blocks are
-    aggregated, never expanded into pairs, so a block holding a third of all
-    records costs one group, not its square.
+    Titles may differ by one word, total budgets in the same currency by about a twentieth; planned (else actual)
+    start dates are equal or both missing. ``group_id`` is the group's first record.
     """
     m = model(spark, base)
     rec = F.col("record")
-    title = F.lower(F.coalesce(collapse_narratives(rec["title"]["narrative"]), F.lit("")))
-    words = F.array_sort(F.array_distinct(F.filter(F.split(title, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)))
-    budgets = F.filter(F.transform(F.coalesce(rec["budget"], F.array()), lambda b: to_number(b["value"]["$"])),
-                       lambda v: v.isNotNull())
-    total = F.aggregate(budgets, F.lit(0.0), lambda a, v: a + v)
-    digits = F.floor(F.log10(F.abs(total))) - 1
-    rounded = F.when(total != 0, F.round(total / F.pow(F.lit(10.0), digits)) * F.pow(F.lit(10.0), digits)) \
-        .otherwise(F.lit(0.0))
-    acts = m.activity_table.select("_link", "plannedstart", "actualstart")
-    base_rows = m.activity_base.select(
-        "_link", "record_id", "iatiidentifier", "prefix",
-        F.array_join(words, " ").alias("title_words"), rounded.alias("budget_rounded")).join(acts, "_link")
-    keyed = base_rows.withColumn("start_date", F.to_date(F.coalesce("plannedstart", "actualstart"))) \
-        .filter(F.col("title_words") != "")
-    key = ["title_words", "start_date", "budget_rounded"]
-    groups = keyed.groupBy(*key).agg(
+    currency = lambda b: F.upper(strip(effective_currency(b["value"]["@currency"], rec["@default-currency"])))
+    budgets = F.filter(F.transform(F.coalesce(rec["budget"], F.array()), lambda b: F.struct(
+        currency(b).alias("currency"), to_number(b["value"]["$"]).alias("value"))), lambda b: b["value"].isNotNull())
+    start = F.coalesce(T.last_date(rec["activity-date"], "1"), T.last_date(rec["activity-date"], "2"))
+    records = stage(m.activity_base.select(
+        "record_id", "_link", "iatiidentifier", "prefix", title_words(collapse_narratives(rec["title"]["narrative"])).alias("words"),
+        F.to_date(start).alias("start_date"), budgets.alias("budgets")).select(
+        "*", F.array_min(F.transform("budgets", lambda b: b["currency"])).alias("currency")).select(
+        "*", F.when(F.size("budgets") > 0, F.aggregate(F.filter("budgets", lambda b: b["currency"].eqNullSafe(F.col("currency"))),
+                                                       F.lit(0.0), lambda a, b: a + b["value"])).alias("amount")).drop("budgets"), "described")
+    grouped = records.join(alike_groups(records, exact=("start_date", "currency")), "record_id")
+    groups = grouped.groupBy("group_id").agg(
         F.count(F.lit(1)).alias("group_size"), F.countDistinct("iatiidentifier").alias("identifiers"),
-        F.countDistinct("prefix").alias("publishers"), F.min("record_id").alias("_first")).filter(
-        (F.col("group_size") >= 2) & ((F.col("identifiers") > 1) | (F.col("publishers") > 1)))
-    # Records without a start date are a block too.
-    groups = groups.withColumnsRenamed({k: f"_{k}" for k in key})
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
-    return keyed.join(groups, same).select(
-        "_link", "iatiidentifier", "prefix", "title_words", "start_date", "budget_rounded",
-        F.col("group_size").cast("bigint"), F.col("identifiers").cast("bigint"),
-        F.col("publishers").cast("bigint"), F.col("_first").cast("string").alias("group_id"))
+        F.countDistinct("prefix").alias("publishers")).filter((F.col("identifiers") > 1) | (F.col("publishers") > 1))
+    return grouped.join(groups, "group_id").select(
+        "_link", "iatiidentifier", "prefix", F.array_join("words", " ").alias("title_words"), "start_date",
+        F.col("amount").alias("budget"), F.col("currency").alias("budget_currency"), "group_size", "identifiers", "publishers",
+        F.col("group_id").cast("string").alias("group_id"))
