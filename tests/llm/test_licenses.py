@@ -27,3 +27,18 @@ def test_documents_are_scanned_as_they_are(spark, tmp_path):
     spark.createDataFrame([*rows, (99, L.KNOWN["MIT"])], "doc_id long, text string") \
         .write.parquet(f"{tmp_path}/documents.parquet")
     assert [(r.doc_id, r.license_id) for r in L.document_licenses(spark, str(tmp_path)).collect()] == [(99, "MIT")]
+
+
+def test_usual_titles_and_long_licenses(spark):
+    """Made-up holders. A title changes nothing, other words before the terms do."""
+    holder, body = "Copyright (c) 2021 Ann Example\n\n", lambda name: L.KNOWN[name].removeprefix("MIT License\n\n").removeprefix("ISC License\n\n")
+    found = [("MIT", "The MIT License (MIT)\n\n" + holder + body("MIT")), ("MIT", holder + body("MIT")), ("MIT", body("MIT")),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\n" + holder + body("BSD-3-Clause")), ("ISC", "The ISC License\n" + holder + body("ISC")),
+             ("BSD-2-Clause", "BSD 2-Clause \"Simplified\" License\n" + holder + body("BSD-2-Clause")), ("Unlicense", L.KNOWN["Unlicense"])]
+    missed = ["The MIT License (MIT)", "Not the MIT License\n\n" + body("MIT"), "MIT License\n\n" + body("MIT").replace("sublicense, ", ""),
+              "BSD 3-Clause License\n\n" + body("BSD-3-Clause").replace("Neither", "Either")]
+    df = spark.createDataFrame([*((i, t) for i, (_, t) in enumerate(found)), *((50 + i, t) for i, t in enumerate(missed))], "doc_id long, text string")
+    got = {r.doc_id: r.license_id for r in L.find_licenses(df, L.known_licenses(spark)).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(found)}
+    listed = {r.license_id for r in L.known_licenses(spark).collect()}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"} <= listed
