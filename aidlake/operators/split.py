@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import profile as P
@@ -119,12 +119,6 @@ def table_specs(root: Node, kind: str) -> list[TableSpec]:
     return specs
 
 
-def _get(col: Column, path: tuple[str, ...]) -> Column:
-    for p in path:
-        col = col[p]
-    return col
-
-
 def _cell(table: str, link: str, name: str, value: str, kind: str) -> str:
     return (f"named_struct('table_name', {S.lit(table)}, '_link', {link}, 'field', {S.lit(name)}, "
             f"'value', CAST({value} AS STRING), 'kind', {kind if kind.startswith('CASE') else S.lit(kind)})")
@@ -140,30 +134,35 @@ def _pivoted_dates(row: str) -> list[tuple[str, str]]:
     return out
 
 
-def _own_cells(spec: TableSpec, row: str, link: str, dec: Decoder | None) -> list[str]:
-    cells = []
+def own_cells(spec: TableSpec, row: str, link: str, dec: Decoder | None) -> dict[str, str]:
+    """SQL of the cell of every field that the table's rows have of their own, by field name."""
+    cells = {}
+
+    def put(name: str, value: str, kind: str) -> None:
+        cells.setdefault(name, _cell(spec.name, link, name, value, kind))
+
     if spec.kind == P.ACTIVITY and not spec.path:
-        cells.extend(_cell(spec.name, link, n, v, "date") for n, v in _pivoted_dates(row))
+        for name, value in _pivoted_dates(row):
+            put(name, value, "date")
     for f in spec.fields:
         v = S.path(row, f.path)
         if f.kind == NARRATIVE:
-            cells.append(_cell(spec.name, link, f.name, S.collapse_narratives(v), "string"))
+            put(f.name, S.collapse_narratives(v), "string")
         elif f.kind == LIST:
-            cells.append(_cell(spec.name, link, f.name, f"CASE WHEN {v} IS NOT NULL THEN to_json({v}) END", LIST))
+            put(f.name, f"CASE WHEN {v} IS NOT NULL THEN to_json({v}) END", LIST)
         elif dec is not None and f.code_path and dec.has(f.code_path):
             siblings = {g.path[-1]: S.path(row, g.path) for g in spec.fields
                         if g.path[:-1] == f.path[:-1] and g.path[-1].startswith("@")}
             name = dec.name_sql(f.code_path, v, siblings)
             unlisted = f"({dec.applies_sql(f.code_path, siblings)} AND ({name}) IS NULL)"
-            kind = f"CASE WHEN {unlisted} THEN {S.lit(UNLISTED_CODE)} ELSE {S.lit(f.kind)} END"
-            cells.append(_cell(spec.name, link, f.name, v, kind))
-            cells.append(_cell(spec.name, link, f.name + "name", name, CODE_NAME))
+            put(f.name, v, f"CASE WHEN {unlisted} THEN {S.lit(UNLISTED_CODE)} ELSE {S.lit(f.kind)} END")
+            put(f.name + "name", name, CODE_NAME)
         else:
-            cells.append(_cell(spec.name, link, f.name, v, f.kind))
+            put(f.name, v, f.kind)
     return cells
 
 
-def _exploded_rows(records: DataFrame, spec: TableSpec, carried: dict[str, str]) -> DataFrame:
+def exploded_rows(records: DataFrame, spec: TableSpec, carried: dict[str, str]) -> DataFrame:
     """One row per occurrence of the table's element: ``_row`` (the element),
     ``_link`` (path key), ``_anc_<i>`` (links of repeated ancestors)."""
     # Prune to the table's subtree first so later steps carry a small type.
@@ -190,8 +189,8 @@ def _exploded_rows(records: DataFrame, spec: TableSpec, carried: dict[str, str])
 def table_cells(records: DataFrame, spec: TableSpec, carried: dict[str, str], dec: Decoder | None) -> DataFrame:
     """Cells of one table: rows with at least one own field emit their own
     non-null fields plus their keys and inherited columns."""
-    rows = _exploded_rows(records, spec, carried)
-    own = _own_cells(spec, "_row", "_link", dec)
+    rows = exploded_rows(records, spec, carried)
+    own = list(own_cells(spec, "_row", "_link", dec).values())
     extra = [_cell(spec.name, "_link", "_link", "_link", LINK),
              _cell(spec.name, "_link", f"_link_{spec.kind}", "CAST(record_id AS STRING)", LINK)]
     for k, name in enumerate(spec.ancestors):
@@ -247,7 +246,7 @@ def malformed_cells(records: DataFrame, kind: str, root: Node) -> DataFrame:
     for spec in table_specs(root, kind):
         if not spec.path:
             continue
-        rows = _exploded_rows(records, spec, {})
+        rows = exploded_rows(records, spec, {})
         subs = [S.path("_row", [c.name]) for c in spec.node.children if c.name != TEXT]
         empty = " AND ".join(f"{x} IS NULL" for x in subs) if subs else "true"
         part = rows.where(f"_row IS NULL OR ({empty})").select(

@@ -23,15 +23,17 @@ from ..sources.records import Loaded, Standard, identifier_of, load_records
 
 
 # Driver-side dictionaries (the standard's element tree and the codelists) are
-# small, fixed inputs; they are collected once per session and input folder.
-_DICTIONARIES: dict[tuple[str, str, str], object] = {}
+# small inputs; they are collected again only when their files change.
+_DICTIONARIES: dict[tuple[str, str, str], tuple[list, object]] = {}
 
 
-def _memo(spark: SparkSession, base: str, what: str, build):
-    key = (spark.sparkContext.applicationId, base, what)
-    if key not in _DICTIONARIES:
-        _DICTIONARIES[key] = build()
-    return _DICTIONARIES[key]
+def _memo(tables: Tables, what: str, names: tuple[str, ...], build):
+    key = (tables.spark.sparkContext.applicationId, tables.base, what)
+    files = [sorted(map(tuple, tables.read(n).select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+                        .distinct().collect())) for n in names]
+    if key not in _DICTIONARIES or _DICTIONARIES[key][0] != files:
+        _DICTIONARIES[key] = (files, build())
+    return _DICTIONARIES[key][1]
 
 
 class AidModel:
@@ -47,7 +49,7 @@ class AidModel:
 
     @cached_property
     def standard(self) -> Standard:
-        return _memo(self.spark, self.base, "standard",
+        return _memo(self.tables, "standard", ("standard_elements",),
                      lambda: Standard.from_table(self.tables.standard_elements))
 
     @cached_property
@@ -56,7 +58,7 @@ class AidModel:
 
     @cached_property
     def decoder(self) -> Decoder:
-        return _memo(self.spark, self.base, "decoder", lambda: Decoder(self.lookup))
+        return _memo(self.tables, "decoder", ("codelist_files", "codelist_mappings"), lambda: Decoder(self.lookup))
 
     @cached_property
     def rates(self) -> DataFrame:

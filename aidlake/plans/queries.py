@@ -190,11 +190,6 @@ def augment_transactions(spark, base):
     return model(spark, base).augmented.select(*TRANSACTION_COLUMNS, "value_usd", "sector_code", "sector_codename")
 
 
-def augment_transactions_lean(m: AidModel) -> DataFrame:
-    """Augmented transactions without the descriptive columns (no extra join)."""
-    return m.augmented
-
-
 def sector_weights(spark, base):
     """Activity sector weights with count and total per activity."""
     m = model(spark, base)

@@ -7,7 +7,7 @@ driver and turned into:
 
 * the ``StructType`` used to parse records (every leaf is text, so codes keep
   their leading zeros and bad numbers never drop an element), and
-* the list of repeatable paths that become child tables.
+* the child tables that repeatable elements become.
 """
 
 from __future__ import annotations
@@ -114,18 +114,3 @@ def element_type(node: Node, legacy_text: bool = False) -> DataType:
         if LANG not in names:
             fields.append(StructField(LANG, StringType()))
     return StructType(fields)
-
-
-def repeatable_paths(root: Node) -> list[tuple[str, ...]]:
-    """Paths (element names below the root) of every repeatable element."""
-    out: list[tuple[str, ...]] = []
-
-    def walk(node: Node, path: tuple[str, ...]):
-        for c in node.elements:
-            p = path + (c.name,)
-            if c.repeatable:
-                out.append(p)
-            walk(c, p)
-
-    walk(root, ())
-    return out
