@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stage
 from .. import profile as P
 from ..functions.values import DATETIME_TYPE_RE, PLAIN_DECIMAL_RE, strip
 from .split import LINK, LIST, PROVENANCE
@@ -173,21 +174,16 @@ def table_hierarchy(tables: DataFrame) -> DataFrame:
 def table_relationships(cells: DataFrame) -> DataFrame:
     """Foreign keys ``_link_<t>`` → table ``t`` (within the record kind) and
     their orphan counts (values with no ``_link`` row in the target)."""
-    fk = cells.filter(F.col("field").startswith("_link_")).select(
-        "table_name", F.col("field").alias("link_column"), F.col("value").alias("ref"))
+    links = stage(cells.filter(F.col("field").startswith("_link")).select("table_name", F.col("field").alias("link_column"),
+                                                                           F.col("value").alias("ref")), "links")
     kind = table_kind(F.col("table_name"))
     t = F.substring(F.col("link_column"), 7, 1000)
     target = F.when((kind == P.ORGANISATION) & (t != P.ORGANISATION), F.concat(F.lit(P.ORGANISATION + "_"), t)) \
         .otherwise(t)
-    fk = fk.withColumn("target_table", target).filter(F.col("target_table") != F.col("table_name"))
-    parents = cells.filter(F.col("field") == "_link").select(
-        F.col("table_name").alias("target_table"), F.col("value").alias("ref")).distinct()
-    orphans = fk.join(parents, ["target_table", "ref"], "left_anti").groupBy("table_name", "link_column") \
-        .agg(F.count(F.lit(1)).alias("orphan_rows"))
-    counts = fk.groupBy("table_name", "link_column", "target_table").agg(F.count(F.lit(1)).alias("child_rows"))
-    return counts.join(orphans, ["table_name", "link_column"], "left").select(
-        "table_name", "link_column", "target_table", F.col("child_rows").cast("bigint"),
-        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"))
+    fk = links.filter("link_column != '_link'").withColumn("target_table", target).filter(F.col("target_table") != F.col("table_name"))
+    parents = links.filter("link_column = '_link'").select(F.col("table_name").alias("target_table"), "ref", F.lit(1).alias("found")).distinct()
+    return fk.join(parents, ["target_table", "ref"], "left").groupBy("table_name", "link_column", "target_table").agg(
+        F.count(F.lit(1)).alias("child_rows"), (F.count(F.lit(1)) - F.count("found")).alias("orphan_rows"))
 
 
 # The field dictionary stated in SQL over the element table (DuckDB dialect).
