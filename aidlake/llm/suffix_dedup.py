@@ -18,10 +18,13 @@ How it works, on groups of documents spread evenly by their id and text:
 
 Passages that a group of documents repeats within itself are settled there, so a
 passage found in a third of all documents reaches the global sort once a group.
+An anchor that stands ``HOT`` times or more has too many surroundings for one
+task: its windows are dealt one by one, by their bytes, and equal ones still meet.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +45,8 @@ BASE = 0x9E3779B97F4A7C15
 SPREAD = np.uint64(0xFF51AFD7ED558CCD)
 NONE = np.uint32(0xFFFFFFFF)
 SORT_ROWS = 40_000
+#: Places of one anchor, counted to within a factor of two, from which its windows are sorted apart.
+HOT = 16_384
 
 
 # ------------------------------------------------------------------ anchors
@@ -102,64 +107,72 @@ def _searched(texts: pa.Table, skip: set) -> pa.Table:
 
 
 def _gram_lists(width: int, buckets: int):
-    """Per group and bucket: the anchors' hashes, twice if two documents here have them."""
+    """Per group and bucket: the anchors' hashes, each with its size: the bits of its number of places here,
+    and 128 more if two documents have it."""
 
     def run(key: tuple, texts: pa.Table, copies: pa.Table) -> pa.Table:
         group = key[0].as_py()
-        out: tuple[list, list, list] = ([], [], [])
+        out: tuple[list, ...] = ([], [], [], [])
         found = B.as_bytes(_searched(texts, _known(copies))["text"])
         for a, b in B.slices(found):
             data, offsets = B.buffer(found[a:b])
             at, grams, *_ = anchors(data, offsets, width)
+            if not len(at):
+                continue
             owner = np.searchsorted(offsets, at, "right")
-            order = np.lexsort((owner, grams))
+            order = np.argsort(grams, kind="stable")  # owners stay in order
             grams, owner = grams[order], owner[order]
-            new = np.ones(len(grams), bool)
-            new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
-            grams = grams[new]
-            third = np.zeros(len(grams), bool)
-            third[2:] = grams[2:] == grams[:-2]
-            grams = grams[~third]
+            heads = _heads(grams)
+            ends = np.append(heads[1:], len(grams))
+            sizes = np.frexp(ends - heads)[1].astype(np.uint8) | ((owner[heads] != owner[ends - 1]) * 128).astype(np.uint8)
+            grams = grams[heads]
             bucket = (grams % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            grams, bucket = grams[order], bucket[order]
+            grams, sizes, bucket = grams[order], sizes[order], bucket[order]
             for s, e in B.runs(bucket):
-                out[0].append(int(bucket[s]))
-                out[1].append(group)
-                out[2].append(grams[s:e].tobytes())
-        return pa.table([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.binary())],
-                        names=["bucket", "grp", "grams"])
+                for column, value in zip(out, (int(bucket[s]), group, grams[s:e].tobytes(), sizes[s:e].tobytes()), strict=True):
+                    column.append(value)
+        return pa.table([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.binary()),
+                         pa.array(out[3], pa.binary())], names=["bucket", "grp", "grams", "sizes"])
 
     return run
 
 
+def _heads(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal neighbours starts."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
+
+
 def _shared_grams(lists: pa.Table) -> pa.Table:
-    """Of one bucket: for each group, those of its hashes that two documents have."""
+    """Of one bucket: for each group, those of its hashes that two documents have, and which of them are hot."""
     parts = [np.frombuffer(x, np.uint64) for x in lists["grams"].to_pylist()]
-    groups = lists["grp"].to_numpy()
-    grams, owner = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    sizes = np.concatenate([np.frombuffer(x, np.uint8) for x in lists["sizes"].to_pylist()])
+    grams, owner = np.concatenate(parts), np.repeat(lists["grp"].to_numpy(), [len(p) for p in parts])
     order = np.argsort(grams, kind="stable")
-    grams, owner = grams[order], owner[order]
-    same = grams[1:] == grams[:-1]
-    shared = np.zeros(len(grams), bool)
-    shared[1:] |= same
-    shared[:-1] |= same
-    grams, owner = grams[shared], groups[owner[shared]]
+    grams, owner, sizes = grams[order], owner[order], sizes[order]
+    heads = _heads(grams)
+    lengths = np.diff(np.append(heads, len(grams)))
+    places = np.add.reduceat(1 << ((sizes & 127).astype(np.int64) - 1), heads)
+    shared = np.repeat((lengths > 1) | (np.maximum.reduceat(sizes, heads) > 127), lengths)
+    hot = np.repeat(places >= HOT, lengths)[shared]
+    grams, owner = grams[shared], owner[shared]
     order = np.argsort(owner, kind="stable")
-    grams, owner = grams[order], owner[order]
+    grams, owner, hot = grams[order], owner[order], hot[order]
     runs = B.runs(owner)
     return pa.table([pa.array([int(owner[s]) for s, _ in runs], pa.int64()),
-                     pa.array([np.unique(grams[s:e]).tobytes() for s, e in runs], pa.binary())],
-                    names=["grp", "grams"])
+                     pa.array([np.unique(grams[s:e]).tobytes() for s, e in runs], pa.binary()),
+                     pa.array([np.unique(grams[s:e][hot[s:e]]).tobytes() for s, e in runs], pa.binary())],
+                    names=["grp", "grams", "hot"])
 
 
 # ------------------------------------------------------------------ windows to sort
 
+SPAN = ["grp", "id", "th", "start", "stop"]
 PIECES = "anchor long, grp long, id long, th long, start long, stop long, shift int, bytes binary"
 
 
 def _pieces(width: int):
-    """Windows whose anchor is shared: one row an anchor with the bytes they cover.
+    """Windows whose anchor is shared: one row an anchor with the bytes they cover, or one row a window if it is hot.
 
     Bytes seen before in this group, in a document with a smaller id, are
     settled: their row has no bytes and needs no sorting.
@@ -172,6 +185,7 @@ def _pieces(width: int):
         if not grams:
             return _piece_table(out)
         shared = np.unique(np.concatenate(grams))
+        hot = {g for x in notes["hot"].to_pylist() if x for g in np.frombuffer(x, np.int64).tolist()}
         found = _searched(texts, _known(notes.filter(notes["id"].is_valid())))
         ids, hashes, text = found["id"].to_pylist(), found["th"].to_pylist(), B.as_bytes(found["text"])
         seen: dict[bytes, int] = {}
@@ -189,31 +203,36 @@ def _pieces(width: int):
             elects = inside & (low[np.clip(starts, 0, len(low) - 1)] == rank[at][:, None])
             first, last = starts[np.arange(len(at)), elects.argmax(1)], at - elects[:, ::-1].argmax(1)
             owner = np.searchsorted(offsets, at, "right") - 1
-            raw, run_owner, run_start, run_stop = data.tobytes(), -1, 0, 0
+            raw, runs = data.tobytes(), []
             for p, g, s, e, d in zip(at.tolist(), gram.view(np.int64).tolist(), first.tolist(),
                                      (last + width).tolist(), owner.tolist(), strict=True):
                 piece, doc = raw[s:e], ids[a + d]
                 if seen.setdefault(piece, doc) < doc:
-                    if d == run_owner and s <= run_stop:
-                        run_stop = max(run_stop, e)
-                        continue
-                    if run_owner >= 0:
-                        out.append(_settled(group, ids, hashes, a + run_owner, run_start - offsets[run_owner],
-                                            run_stop - offsets[run_owner]))
-                    run_owner, run_start, run_stop = d, s, e
-                else:
-                    o = int(offsets[d])
+                    _lengthen(runs, d, s, e)
+                    continue
+                o = int(offsets[d])
+                if g not in hot:
                     out.append((g, group, doc, hashes[a + d], s - o, e - o, p - s, piece))
-            if run_owner >= 0:
-                out.append(_settled(group, ids, hashes, a + run_owner, run_start - offsets[run_owner],
-                                    run_stop - offsets[run_owner]))
+                    continue
+                for q in range(s, e - width + 1):
+                    window = raw[q:q + width]
+                    if seen.setdefault(window, doc) < doc:
+                        _lengthen(runs, d, q, q + width)
+                    else:
+                        out.append((g ^ zlib.crc32(window) << 31, group, doc, hashes[a + d], q - o, q + width - o, p - q, window))
+            out += [(hashes[a + d], group, ids[a + d], hashes[a + d], int(s - offsets[d]), int(e - offsets[d]), 0, None)
+                    for d, s, e in runs]
         return _piece_table(out)
 
     return run
 
 
-def _settled(group, ids, hashes, row, start, stop) -> tuple:
-    return hashes[row], group, ids[row], hashes[row], int(start), int(stop), 0, None
+def _lengthen(runs: list[list[int]], doc: int, start: int, stop: int) -> None:
+    """Adds a settled range to the last run of its document, or begins a new one."""
+    if runs and runs[-1][0] == doc and runs[-1][1] <= stop and start <= runs[-1][2]:
+        runs[-1][1:] = min(runs[-1][1], start), max(runs[-1][2], stop)
+    else:
+        runs.append([doc, start, stop])
 
 
 def _piece_table(rows: list[tuple]) -> pa.Table:
@@ -333,23 +352,23 @@ class Suffixes:
 
 
 def repeated_windows(pieces: pa.Table, width: int) -> pa.Table:
-    """(grp, id, th, start, stop) of windows that a smaller id also has; whole anchors only, rows by anchor and id.
+    """(grp, id, th, start, stop) of windows that a smaller id also has; whole anchors only, rows by anchor and id."""
+    anchor = pieces["anchor"].to_numpy()
+    same = anchor[1:] == anchor[:-1]
+    pieces = pieces.filter(pa.array(np.concatenate([[False], same]) | np.concatenate([same, [False]]))).combine_chunks()
+    return _sorted_repeats(pieces, width) if len(pieces) else pieces.select(SPAN)
 
-    Equal pieces are sorted once, for the smallest id; an anchor with one piece left repeats nothing else.
-    """
-    first: dict[tuple, int] = {}
+
+def _later(pieces: pa.Table, first: dict[tuple, int]) -> np.ndarray:
+    """Marks pieces that a smaller id has too; ``first`` keeps the least id of each piece of the last anchor."""
     data, offsets = B.buffer(B.as_bytes(pieces["bytes"]))
     raw, edge = data.tobytes(), offsets.tolist()
     anchor, shift, ids = (pieces[c].to_numpy().tolist() for c in ("anchor", "shift", "id"))
     later = np.array([first.setdefault((a, s, raw[b:e]), i) < i
                       for a, s, b, e, i in zip(anchor, shift, edge, edge[1:], ids)], bool)
-    names = ["grp", "id", "th", "start", "stop"]
-    settled = pieces.filter(pa.array(later)).select(names)
-    pieces = pieces.filter(pa.array(~later)).combine_chunks()
-    anchor = pieces["anchor"].to_numpy()
-    same = anchor[1:] == anchor[:-1]
-    pieces = pieces.filter(pa.array(np.concatenate([[False], same]) | np.concatenate([same, [False]]))).combine_chunks()
-    return pa.concat_tables([settled, _sorted_repeats(pieces, width)]) if len(pieces) else settled
+    for key in [k for k in first if k[0] != anchor[-1]]:
+        del first[key]
+    return later
 
 
 def _sorted_repeats(pieces: pa.Table, width: int) -> pa.Table:
@@ -385,24 +404,29 @@ def _sorted_repeats(pieces: pa.Table, width: int) -> pa.Table:
     row = np.searchsorted(offsets, begin, "right") - 1
     base = pieces["start"].to_numpy()[row] - offsets[row]
     keep = pieces.take(pa.array(row))
-    return pa.table([keep["grp"], keep["id"], keep["th"], pa.array(begin + base), pa.array(end - 1 + width + base)],
-                    names=["grp", "id", "th", "start", "stop"])
+    return pa.table([keep["grp"], keep["id"], keep["th"], pa.array(begin + base), pa.array(end - 1 + width + base)], names=SPAN)
 
 
 def _sorted_spans(width: int):
-    """Reads rows in order of their anchor and sorts the suffixes of a bounded number of anchors at a time."""
-    names = ["grp", "id", "th", "start", "stop"]
+    """Reads rows in order of their anchor and id, and sorts the suffixes of a bounded number of anchors at a time.
+
+    Equal pieces are sorted once, for the smallest id; the others are settled as they come.
+    """
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
+        first: dict[tuple, int] = {}
         rows = 0
         for batch in stream:
             table = pa.Table.from_batches([batch])
             ready = table["bytes"].is_null()
-            yield from table.filter(ready).select(names).to_batches()
+            yield from table.filter(ready).select(SPAN).to_batches()
             table = table.filter(table["bytes"].is_valid())
             if not len(table):
                 continue
+            later = _later(table, first)
+            yield from table.filter(pa.array(later)).select(SPAN).to_batches()
+            table = table.filter(pa.array(~later))
             held.append(table)
             rows += len(table)
             if rows >= SORT_ROWS:
@@ -487,10 +511,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def with_texts(notes, run, schema):
         return texts.groupBy("grp").cogroup(notes.groupBy("grp")).applyInArrow(run, schema)
 
-    lists = with_texts(copies, _gram_lists(width, buckets), "bucket long, grp long, grams binary")
-    shared = lists.groupBy("bucket").applyInArrow(_shared_grams, "grp long, grams binary")
-    notes = shared.select("grp", F.lit(None).cast("long").alias("id"), F.lit(None).cast("long").alias("th"), "grams") \
-        .unionByName(copies.withColumn("grams", F.lit(None).cast("binary")))
+    lists = with_texts(copies, _gram_lists(width, buckets), "bucket long, grp long, grams binary, sizes binary")
+    shared = lists.groupBy("bucket").applyInArrow(_shared_grams, "grp long, grams binary, hot binary")
+    notes = shared.select("grp", F.lit(None).cast("long").alias("id"), F.lit(None).cast("long").alias("th"), "grams", "hot") \
+        .unionByName(copies, allowMissingColumns=True)
     pieces = with_texts(notes, _pieces(width), PIECES)
     spans = pieces.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(
         _sorted_spans(width), "grp long, id long, th long, start long, stop long")

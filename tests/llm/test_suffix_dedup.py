@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,44 @@ def test_equals_search_over_all_strings(spark, monkeypatch, small_groups):
         == _expected(rows, 50)
 
 
+def _phrase_rows():
+    """A common phrase, shorter and longer than a window, in every document between random letters."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(300):
+        edge = lambda n: "".join(rng.choices("abcd", k=n))
+        rows.append((i, edge(60) + "this phrase stands in every one of the texts" + edge(2) + "|" + edge(70)
+                     + "and here is a longer one that alone fills a whole window of bytes" + edge(rng.randrange(3)) + edge(9)))
+    return rows
+
+
+def test_common_phrase_is_split_by_its_surroundings(spark, monkeypatch):
+    rows = _phrase_rows()
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).checkpoint()
+    monkeypatch.setattr(S, "GROUP_BYTES", 9_000)
+    monkeypatch.setattr(S, "HOT", 32)
+    got = S.remove_repeated_passages(df).collect()
+    assert sorted([(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got], key=repr) \
+        == _expected(rows, 50)
+
+
+def test_rows_of_one_key_stay_few_for_a_phrase_in_every_document(monkeypatch):
+    """Only anchors with less than twice HOT places keep their pieces together."""
+    texts = pa.table({"id": pa.array(range(300), pa.int64()), "th": pa.array(range(300), pa.int64()),
+                      "text": [t for _, t in _phrase_rows()]})
+    none = pa.table({"id": pa.array([], pa.int64()), "th": pa.array([], pa.int64())})
+    lists = S._gram_lists(50, 1)((pa.scalar(0),), texts, none)
+    most = {}
+    for hot in (32, 1 << 40):
+        monkeypatch.setattr(S, "HOT", hot)
+        shared = S._shared_grams(lists)
+        notes = shared.append_column("id", pa.nulls(len(shared), pa.int64())).append_column("th", pa.nulls(len(shared), pa.int64()))
+        rows = S._pieces(50)((pa.scalar(0),), texts, notes)
+        keys = rows.filter(rows["bytes"].is_valid())["anchor"].to_numpy()
+        most[hot] = np.unique(keys, return_counts=True)[1].max()
+    assert most[32] < 64 < 200 < most[1 << 40]
+
+
 def test_no_documents(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert S.remove_repeated_passages(df).count() == 0
