@@ -59,6 +59,16 @@ def _get_field(st: StructType, path: tuple[str, ...]) -> DataType:
     return t
 
 
+def _has(st: StructType, path: tuple[str, ...]) -> bool:
+    t: DataType = st
+    for name in path:
+        t = t.elementType if isinstance(t, ArrayType) else t
+        if name not in _names(t):
+            return False
+        t = t[name].dataType
+    return True
+
+
 def _ensure(st: StructType, parts: list[str]) -> StructType:
     """Copy of ``st`` that holds the path ``parts`` (see ``profile.REQUIRED_PATHS``)."""
     head, rest = parts[0], parts[1:]
@@ -111,6 +121,8 @@ def parse_type(root: Node, kind: str) -> StructType:
         st = _set_field(st, ("location", "coordinates"), coords)
         for extra in (TEXT, "@owner-ref", "@owner-name"):
             st = _set_field(st, ("other-identifier", extra), StringType())
+        if _has(st, P.RENAMED_FLAGS[1]):
+            st = _set_field(st, P.RENAMED_FLAGS[0], _get_field(st, P.RENAMED_FLAGS[1]))
     else:
         st = _set_field(st, ("iati-identifier",), StringType())
     return st
@@ -187,6 +199,7 @@ def _activity_hooks(rt: StructType) -> dict[tuple[str, ...], Hook]:
         return F.when(value.isNotNull(), value).when(c.isNotNull(), built)
 
     hooks[("location", "point")] = point
+    hooks[P.RENAMED_FLAGS[1]] = lambda parent, value: parent[P.RENAMED_FLAGS[0][-1]]
     return hooks
 
 
@@ -196,7 +209,9 @@ def upgrade_v1_activity(rec: Column, src: StructType, rt: StructType) -> Column:
     Word codes become numbers, plain text becomes narratives, repeated titles
     merge into one, coordinates become a point, other identifiers take their
     text as reference and owner attributes as owner organisation, and the first
-    activity website becomes an extra document link.
+    activity website becomes an extra document link. Aid-type flags take their
+    new name where the standard lists it. Every telephone, email and website of
+    a contact stays, not the first one only: dropping them would lose data.
     """
     hooks = _activity_hooks(rt)
     fields = []

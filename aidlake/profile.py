@@ -47,6 +47,8 @@ WEBSITE_LINK_TITLE = "Activity website"
 WEBSITE_LINK_LANG = "en"
 
 # Type given to version 1 other identifiers.
+# Version 1 path of the flags of a donor-reporting section, and its later name.
+RENAMED_FLAGS = (("crs-add", "aidtype-flag"), ("crs-add", "other-flags"))
 V1_OTHER_IDENTIFIER_TYPE = "A9"
 
 # Activity dates pivoted onto the activity row, by date type code.

@@ -1,12 +1,41 @@
-"""Held-out accuracy of the sector model on the sf0.01 tables."""
+"""The sector model against plain Python, and its held-out accuracy on the sf0.01 tables."""
 
+import math
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
+from aidlake.operators import classify as C
 from aidlake.plans import reports as R
 
 from .conftest import MEDIUM
 
 
+def test_predictions_equal_scores_of_every_label(spark):
+    """Against naive Bayes in plain Python, which scores all labels for all documents; texts are made up."""
+    rng = random.Random(5)
+    docs = [(i, " ".join(rng.choices(["well", "road", "school", "seed", "nurse", "bridge"], k=rng.randrange(0, 7)))) for i in range(60)]
+    label = {i: f"L{rng.choice([0, 0, 0, 1, 1, 2, 3])}" for i in range(40)}
+    words = C.doc_words(spark.createDataFrame(docs, "doc long, text string"), "text")
+    labels = spark.createDataFrame(list(label.items()), "doc long, label string")
+    weights, lines = C.train(words.join(labels.select("doc"), "doc"), labels)
+    got = C.predict(spark.createDataFrame(docs, "doc long, text string"), words, weights, lines).collect()
+    seen = {lab: Counter(w for i, t in docs if label.get(i) == lab for w in t.split()) for lab in set(label.values())}
+    size = len({w for c in seen.values() for w in c})
+    share = Counter(label.values())
+
+    def score(lab, text):
+        total = sum(seen[lab].values())
+        return math.log(share[lab] / len(label)) + sum(math.log((seen[lab][w] + 1) / (total + size)) for w in text.split())
+
+    assert len(got) == len(docs)
+    text = dict(docs)
+    for r in got:
+        assert score(r.label, text[r.doc]) == pytest.approx(max(score(lab, text[r.doc]) for lab in seen))
+
+
 def test_held_out_accuracy(spark):
     pred = R.sector_classifier(spark, MEDIUM)
     m = R.model(spark, MEDIUM)
