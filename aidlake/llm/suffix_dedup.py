@@ -44,7 +44,7 @@ LAST = (1 << 63) - 1
 BASE = 0x9E3779B97F4A7C15
 SPREAD = np.uint64(0xFF51AFD7ED558CCD)
 NONE = np.uint32(0xFFFFFFFF)
-SORT_ROWS = 40_000
+SORT_ROWS = 16_000
 #: Places of one anchor, counted to within a factor of two, from which its windows are sorted apart.
 HOT = 16_384
 
