@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aidlake.plans import queries as Q
 from aidlake.plans import reports as R
+from aidlake.sources import records
 
 from .conftest import activities, file_row, make_tables, rows
 
@@ -211,3 +212,21 @@ def test_validation(spark, folder):
     assert "not a date at activity-date/@iso-date" in lines
     assert "not a decimal at transaction/value" in lines
     assert got[3]["error_count"] == len(lines)
+
+
+def test_numbering_leaves_records_in_place(spark, monkeypatch):
+    """First record ids are sent to the files; only beyond a number of files are the files moved, with equal ids."""
+    parsed = spark.createDataFrame([("activity", f"aa/{i}.xml", i % 3) for i in range(9)], "filetype string, file_path string, record_count long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = records.number_records(parsed)
+        assert "SortMergeJoin" not in sent._jdf.queryExecution().toString()
+        monkeypatch.setattr(records, "BROADCAST_FILES", 0)
+        moved = records.number_records(parsed)
+        assert "SortMergeJoin" in moved._jdf.queryExecution().toString()
+        assert [(r["file_path"], r["first_id"]) for r in rows(sent, ["file_path"])] == [
+            ("aa/1.xml", 1), ("aa/2.xml", 2), ("aa/4.xml", 4), ("aa/5.xml", 5), ("aa/7.xml", 7), ("aa/8.xml", 8)]
+        assert rows(moved, ["file_path"]) == rows(sent, ["file_path"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
