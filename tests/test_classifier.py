@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aidlake.operators import classify as C
 from aidlake.plans import reports as R
 
-from .conftest import MEDIUM
+from .conftest import MEDIUM, SMALL
 
 
 def test_predictions_equal_scores_of_every_label(spark):
@@ -36,6 +36,11 @@ def test_predictions_equal_scores_of_every_label(spark):
         assert score(r.label, text[r.doc]) == pytest.approx(max(score(lab, text[r.doc]) for lab in seen))
 
 
+def test_texts_are_taken_apart_once(spark):
+    """Predictions come from the words that were written, not from the texts again."""
+    assert "Generate" not in R.sector_classifier(spark, SMALL)._jdf.queryExecution().toString()
+
+
 def test_held_out_accuracy(spark):
     pred = R.sector_classifier(spark, MEDIUM)
     m = R.model(spark, MEDIUM)
