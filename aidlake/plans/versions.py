@@ -36,7 +36,8 @@ def activity_history(spark: SparkSession, base: str) -> DataFrame:
     per_file = Window.partitionBy("file_path").orderBy("snapshot_date")
     dates = stage(versions.select("file_path", "snapshot_date"), "versions").select(
         "*", F.row_number().over(per_file).alias("nth"), F.lead("snapshot_date").over(per_file).alias("next_date"))
-    parsed = parse_files(spread(versions), P.ACTIVITY, m.standard.activity).filter("record_count > 0").withColumn("first_id", F.lit(0))
+    # Files without records drop out as records are listed; a test for them here would parse every file twice.
+    parsed = parse_files(spread(versions), P.ACTIVITY, m.standard.activity).withColumn("first_id", F.lit(0))
     rec = F.col("record")
     seen = explode_records(parsed, P.ACTIVITY, m.standard.activity, keep=("snapshot_date",)).select(
         "file_path", "snapshot_date", "position", identifier_of(P.ACTIVITY).alias("iatiidentifier"), F.struct(

@@ -33,6 +33,12 @@ def test_history(spark):
         ("p", "B", 2, 6, "Bee", "2", end), ("p", "B", 8, 9, "Bee", "2", end), ("q", "A", 5, None, "One", "2", None)]
 
 
+def test_history_parses_each_version_once(spark):
+    """The plan that is left after the usable fetches were found calls the strict parser in one place."""
+    history = V.activity_history(spark, make_tables([file_row("p", "f", activities(_activity("A", "One")))]))
+    assert history._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_repeated_activities(spark):
     def record(name, updated, *values):
         money = "".join(f'<transaction><transaction-type code="{t}"/><value currency="USD" value-date="2026-12-01">{v}</value></transaction>'
