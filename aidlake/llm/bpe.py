@@ -129,12 +129,14 @@ class Encoder:
         plain = set(v.special.values())
         self.ids = {t: i for i, t in enumerate(v.tokens) if t is not None and i not in plain}
         self.whole = {t: i for t, i in self.ids.items() if i not in broken}
-        self.merges = {(int(v.left[i]), int(v.right[i])): (int(v.rank[i]), int(i)) for i in made}
+        self.merges = {(int(v.left[i]), int(v.right[i])): int(v.rank[i]) for i in made}
+        self.made = dict(zip(v.rank[made].tolist(), made.tolist(), strict=True))
         self.longest = max(map(len, self.whole))
-        # Letters of the longest token, by its first two.
-        self.reach: dict[str, int] = defaultdict(lambda: 1)
+        # Letters of the longest token inside a word, by its first four.
+        self.reach: dict[str, int] = defaultdict(int)
         for token in self.whole:
-            self.reach[token[:2]] = max(self.reach[token[:2]], len(token))
+            if len(token) > 3 and not token.endswith(v.suffix):
+                self.reach[token[:4]] = max(self.reach[token[:4]], len(token))
         self.letters = byte_letters()
         self.split = regex.compile(v.pattern)
         self.special = re.compile("(" + "|".join(map(re.escape, v.special)) + ")") if v.special else None
@@ -142,7 +144,8 @@ class Encoder:
 
     def _forget(self) -> None:
         self.words: dict[str, list[int]] = {}
-        self.chunks: dict[str, list[int]] = {s: [i] for s, i in self.vocabulary.special.items()}
+        # Ids of each chunk as the bytes of 32-bit numbers, which are joined faster than lists.
+        self.chunks: dict[str, bytes] = {s: np.int32(i).tobytes() for s, i in self.vocabulary.special.items()}
         self.held = 0
 
     def guess(self, word: str) -> list[int]:
@@ -153,7 +156,7 @@ class Encoder:
             last = self.whole.get(word[at:] + suffix) if rest <= self.longest else None
             if last is not None:
                 return [*out, last]
-            for n in range(min(self.reach.get(word[at:at + 2], 1), rest - 1), 0, -1):
+            for n in range(min(self.reach.get(word[at:at + 4], 3), rest - 1), 0, -1):
                 token = self.whole.get(word[at:at + n])
                 if token is not None:
                     out.append(token)
@@ -166,45 +169,49 @@ class Encoder:
         ids = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.vocabulary.suffix]]
         if len(ids) > LONG:
             return self._merge_long(ids)
-        none = (NEVER, -1)
-        found = [self.merges.get(p, none) for p in pairwise(ids)]
-        while found and (best := min(found))[1] >= 0:
+        rank = self.merges.get
+        found = [rank(p, NEVER) for p in pairwise(ids)]
+        while found and (best := min(found)) < NEVER:
             i = found.index(best)
-            ids[i:i + 2] = [best[1]]
+            ids[i:i + 2] = [self.made[best]]
             del found[i]
             if i:
-                found[i - 1] = self.merges.get((ids[i - 1], ids[i]), none)
+                found[i - 1] = rank((ids[i - 1], ids[i]), NEVER)
             if i < len(found):
-                found[i] = self.merges.get((ids[i], ids[i + 1]), none)
+                found[i] = rank((ids[i], ids[i + 1]), NEVER)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same with a heap, whose time grows little faster than the word."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap = [(self.merges[p][0], i, *p) for i, p in enumerate(pairwise(ids)) if p in self.merges]
+        heap = [(self.merges[p], i, *p) for i, p in enumerate(pairwise(ids)) if p in self.merges]
         heapq.heapify(heap)
         while heap:
             _, i, a, b = heapq.heappop(heap)
             j = after[i]
             if ids[i] != a or j == len(ids) or ids[j] != b:
                 continue
-            ids[i], ids[j], after[i] = self.merges[a, b][1], -1, after[j]
+            ids[i], ids[j], after[i] = self.made[self.merges[a, b]], -1, after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
             for left, right in ((before[i], i), (i, after[i])):
                 if left >= 0 and right < len(ids) and (pair := (ids[left], ids[right])) in self.merges:
-                    heapq.heappush(heap, (self.merges[pair][0], left, *pair))
+                    heapq.heappush(heap, (self.merges[pair], left, *pair))
         return [i for i in ids if i >= 0]
 
     def learn(self, chunks: Iterable[str]) -> None:
         """Encode the chunks (text without white space) that are new."""
         new = {}
         for chunk in chunks:
-            if chunk not in self.chunks and chunk not in new:
+            if chunk in self.chunks or chunk in new:
+                continue
+            if chunk.isascii() and chunk.isprintable():  # such letters stand for their own bytes
+                new[chunk] = self.split.findall(chunk.lower())
+            else:
                 # Lower-casing goes by single letters: a capital sigma never takes its final form.
                 text = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
                 new[chunk] = [w.encode().decode("latin-1").translate(self.letters) for w in self.split.findall(text)]
-        words = list({w for found in new.values() for w in found if w not in self.words})
+        words = list({w for w in chain.from_iterable(new.values()) if w not in self.words})
         guesses = [self.guess(w) for w in words]
         flat = np.fromiter(chain.from_iterable(guesses), np.int64)
         of = np.repeat(np.arange(len(words)), [len(g) for g in guesses])
@@ -212,27 +219,27 @@ class Encoder:
         wrong = set(of[border[self.vocabulary.crossed(flat[border], flat[border + 1])]].tolist())
         for i, word in enumerate(words):
             self.words[word] = self.merge(word) if i in wrong else guesses[i]
-        for chunk, found in new.items():
-            self.chunks[chunk] = list(chain.from_iterable(self.words[w] for w in found))
-            self.held += 2 * len(chunk)
+        found = [self.words[w] for w in chain.from_iterable(new.values())]
+        ids = np.fromiter(chain.from_iterable(found), np.int32).tobytes()
+        ends = np.cumsum([0, *map(len, found)])[np.cumsum([0, *map(len, new.values())])] * 4
+        self.chunks.update(zip(new, (ids[a:b] for a, b in pairwise(ends.tolist())), strict=True))
+        self.held += 2 * sum(map(len, new))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         split = []
         for text in texts:
             if self.special is None or not self.special.search(text):
-                split.append(CHUNK.findall(text))
+                # Lower-casing plain letters first leaves fewer words to learn; others may compose differently then.
+                split.append(CHUNK.findall(text.lower() if text.isascii() else text))
             else:
                 split.append([c for part in self.special.split(text)
                               for c in ([part] if part in self.vocabulary.special else CHUNK.findall(part))])
         if self.held > HELD:
             self._forget()
         self.learn(set(chain.from_iterable(split)))
-        flat: list[int] = []
-        offsets = [0]
-        for chunks in split:
-            flat.extend(chain.from_iterable(map(self.chunks.__getitem__, chunks)))
-            offsets.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.array(flat, np.int32)))
+        found = [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
+        offsets = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
 
 def _encoded(vocabulary: Vocabulary):

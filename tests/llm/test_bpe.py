@@ -58,3 +58,14 @@ def test_odd_token_lists(spark):
 def test_unsupported_vocabulary():
     with pytest.raises(ValueError):
         bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_capitals_plain_and_with_marks():
+    """Words that differ in case only share their tokens; marks compose with the letters as they were written."""
+    encoder, library = bpe.Encoder(bpe.Vocabulary.read(PATH)), Tokenizer.from_file(PATH)
+    texts = ["The THE the", "SHOUTED\x1fWords\x7f", "H̱ ẖ THE", "É İ The", "<|ENDOFTEXT|> <|endoftext|>The"]
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(texts).to_pylist() == want
+    plain = bpe.Encoder(encoder.vocabulary)
+    plain.encode(texts[:1])
+    assert {c for c in plain.chunks if c not in plain.vocabulary.special} == {"the"}
